@@ -1,0 +1,4 @@
+"""Plain SQL statements of what some jobs return, over tables registered
+under their own names.  The tests run them in DuckDB and compare."""
+
+ORACLES: dict[str, str] = {}
