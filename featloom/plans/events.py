@@ -68,8 +68,9 @@ def recommend_doc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     many distinct source houses; each log row counts once."""
     e = events(spark, data_dir).where(F.col("log_type") == "recommend")
     parsed = e.select("event_id", json_fields("data", {"fq": "string", "docs": "array<string>"}).alias("_j"))
-    once = parsed.where(F.col("_j.docs").isNotNull()).dropDuplicates(["event_id"])
-    shown = once.select(F.col("_j.fq").alias("fq"), F.explode(F.col("_j.docs")).alias("house_id"))
+    once = parsed.where(F.col("_j.docs").isNotNull()).select(
+        "event_id", F.col("_j.fq").alias("fq"), F.col("_j.docs").alias("docs")).distinct()
+    shown = once.select("fq", F.explode("docs").alias("house_id"))
     shown = shown.where(F.col("house_id").isNotNull())
     return shown.groupBy("house_id").agg(
         F.count(F.lit(1)).alias("shown"), F.count_distinct("fq").alias("sources"))
@@ -107,36 +108,30 @@ def validate_events(e: DataFrame) -> DataFrame:
 
 def validate_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Validate payloads; valid rows go to the clean table
-    ``<work_dir>/clean`` and invalid rows, with their reason, to the
-    quarantine table ``<work_dir>/quarantine``.  Returns
-    (event_id, log_type, valid, reason) per input row, read from the two
-    written tables."""
+    ``<work_dir>/table=clean`` and invalid rows, with their reason, to the
+    quarantine table ``<work_dir>/table=quarantine``, both in one pass over
+    the log.  Returns (event_id, log_type, valid, reason) per input row,
+    read from the two written tables."""
     work_dir = work_dir or fresh_dir(spark, "event_log_validation")
     checked = validate_events(events(spark, data_dir))
-    clean, quarantine = f"{work_dir}/clean", f"{work_dir}/quarantine"
-    checked = checked.persist()
-    try:
-        checked.where("valid").drop("valid", "reason").write.mode("error").parquet(clean)
-        checked.where(~F.col("valid")).drop("valid").write.mode("error").parquet(quarantine)
-    finally:
-        checked.unpersist()
-    good = spark.read.parquet(clean).select("event_id", "log_type", F.lit(True).alias("valid"),
-                                            F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(quarantine).select("event_id", "log_type", F.lit(False).alias("valid"), "reason")
-    return good.unionByName(bad)
+    routed = checked.withColumn("table", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
+    routed.drop("valid").write.mode("error").partitionBy("table").parquet(work_dir)
+    written = spark.read.parquet(work_dir)
+    return written.select("event_id", "log_type", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def house_ctr(e: DataFrame, as_of: dt.datetime, period: dt.timedelta = WEEK) -> DataFrame:
     """Per house over [as_of - period, as_of): clicks, exposures and CTR.
 
-    Re-delivered rows (same event_id) count once: the period's rows are
-    narrowed to a few columns and de-duplicated on event_id, a shuffle
-    spread evenly by id, before the per-house aggregation, whose partial
-    aggregates absorb a hot listing.
+    Re-delivered rows (same event_id) count once.  Rows sharing an event_id
+    are identical copies, so the period's rows are narrowed to a few columns
+    and made distinct (a hash aggregate keyed by the event id, spread evenly
+    across tasks) before the per-house aggregation, whose partial aggregates
+    absorb a hot listing.
     """
     window = e.where(trailing_period("create_time", as_of, period) & F.col("house_id").isNotNull()
                      & F.col("log_type").isin("click", "exposure"))
-    v = event_counts(window, "event_id", "house_id").dropDuplicates(["event_id"])
+    v = event_counts(window, "event_id", "house_id").distinct()
     totals = v.groupBy("house_id").agg(
         F.coalesce(F.sum(F.when(F.col("log_type") == "click", F.col("value"))), F.lit(0)).cast("bigint").alias("clicks"),
         F.coalesce(F.sum(F.when(F.col("log_type") == "exposure", F.col("value"))), F.lit(0)).cast("bigint")
@@ -157,7 +152,7 @@ def house_ctr_weekly(spark: SparkSession, data_dir: str, table: str | None = Non
 def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user over the whole log: clicks, exposures and CTR."""
     e = events(spark, data_dir).where(F.col("uid").isNotNull() & F.col("log_type").isin("click", "exposure"))
-    v = event_counts(e, "event_id", "uid").dropDuplicates(["event_id"])
+    v = event_counts(e, "event_id", "uid").distinct()
     totals = v.groupBy("uid").agg(
         F.coalesce(F.sum(F.when(F.col("log_type") == "click", F.col("value"))), F.lit(0)).cast("bigint").alias("clicks"),
         F.coalesce(F.sum(F.when(F.col("log_type") == "exposure", F.col("value"))), F.lit(0)).cast("bigint")
@@ -191,7 +186,7 @@ def listing_features_kv(spark: SparkSession, data_dir: str, out: str | None = No
 
     e = events(spark, data_dir).where((F.col("log_type") == "click") & F.col("house_id").isNotNull())
     clicks = (
-        event_counts(e, "event_id", "house_id").dropDuplicates(["event_id"])
+        event_counts(e, "event_id", "house_id").distinct()
         .groupBy("house_id").agg(F.sum("value").alias("clicks"))
     )
     l = read_table(spark, data_dir, "listings").select(
