@@ -149,6 +149,21 @@ def multi_store_score(ratings: DataFrame, showing: DataFrame, listing_areas: Dat
     return joined.select("house_id", formula("(sigmoid (+ (* a x) (/ b d)))").alias("score"))
 
 
+def multi_store_score_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`multi_store_score` with every source read from ``data_dir``.
+
+    In production the listing areas come from the relational database with
+    :func:`featloom.sources.jdbc.read_jdbc`; here they are read from the
+    listing table's Parquet file.
+    """
+    return multi_store_score(
+        read_table(spark, data_dir, "rating_lines"),
+        read_table(spark, data_dir, "showing_lines"),
+        listings(spark, data_dir).select("house_id", "area"),
+        read_table(spark, data_dir, "kv_dump"),
+    )
+
+
 def listing_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Several independent features, each with its own formula and source,
     as (feature, house_id, value) rows of one job.

@@ -378,3 +378,13 @@ UNION ALL SELECT key, type, NULL, NULL::INTEGER, unnest(items) FROM kv_dump WHER
 UNION ALL SELECT key, type, NULL, (generate_subscripts(items, 1) - 1)::INTEGER, unnest(items)
 FROM kv_dump WHERE type = 'list'
 """
+
+MULTI_STORE_SCORE = f"""
+WITH a AS (SELECT house_id, a FROM (SELECT {_cell(0)} AS house_id, coalesce({_num('c[3]')}, 1.0) AS a FROM {_R})
+           WHERE house_id IS NOT NULL AND a <= 5.0),
+x AS (SELECT {_SHOW['code']} AS house_id, {_SHOW['cnt']}::DOUBLE AS x FROM showing_lines),
+b AS (SELECT house_id, {_num("entries['follow_cnt']")} AS b FROM {_STAT}),
+d AS (SELECT house_id, CASE WHEN NOT isnan(area) THEN area END AS d FROM listings)
+SELECT a.house_id, 1 / (1 + exp(-(a * x + CASE WHEN d = 0 THEN NULL ELSE b / d END))) AS score
+FROM a JOIN x ON a.house_id = x.house_id JOIN b ON a.house_id = b.house_id JOIN d ON a.house_id = d.house_id
+"""

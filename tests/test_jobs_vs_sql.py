@@ -58,6 +58,7 @@ CASES = {
     "house_variables": (listings.joined_house_variables, sql.JOINED_HOUSE_VARIABLES),
     "operator_tree": (listings.combined_operator_tree, sql.COMBINED_OPERATOR_TREE),
     "flatten_snapshot": (listings.flatten_snapshot, sql.FLATTENED_SNAPSHOT),
+    "multi_store_score": (listings.multi_store_score_of_tables, sql.MULTI_STORE_SCORE),
 }
 
 
