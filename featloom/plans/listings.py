@@ -95,6 +95,42 @@ def listing_statistics(spark: SparkSession, data_dir: str, out: str | None = Non
     return spark.read.parquet(out)
 
 
+def write_listing_attributes(spark: SparkSession, data_dir: str, path: str | None = None,
+                             mode: str = "error") -> DataFrame:
+    """Write house_id, city_code, total_price, area and rooms as
+    tab-delimited text (empty cell for null) and read the files back by
+    position.  The write refuses an existing target unless ``mode`` is
+    overwrite or append, and rejects values holding a tab or line break."""
+    from featloom.functions.cells import cell
+    from featloom.sources.text import read_lines
+
+    path = path or fresh_dir(spark, "listing_attributes")
+    cols = ["house_id", "city_code", "total_price", "area", "rooms"]
+    write_delimited(listings(spark, data_dir), path, cols, mode=mode)
+    c = read_lines(spark, path).select(F.split("value", "\t", -1).alias("_cells"))
+    return c.select(
+        cell_text("_cells", 0).alias("house_id"),
+        cell_text("_cells", 1).alias("city_code"),
+        cell_text("_cells", 2).try_cast("double").alias("total_price"),
+        cell_text("_cells", 3).try_cast("double").alias("area"),
+        cell_text("_cells", 4).try_cast("int").alias("rooms"),
+    )
+
+
+def shared_cleaned_listings(spark: SparkSession, data_dir: str, name: str = "cleaned_listings") -> DataFrame:
+    """Clean the listings once, name the result, and let two later steps
+    read it by name: the unit price per listing and the listing's share of
+    its city's cleaned total price.  Returns house_id, unit_price, weight."""
+    from featloom.sources.named import name_dataset
+
+    base = cleaned_listings(spark, data_dir).join(
+        listings(spark, data_dir).select("house_id", "city_code"), "house_id")
+    name_dataset(base, name)
+    unit = spark.table(name).select("house_id", ratio(F.col("total_price"), F.col("area")).alias("unit_price"))
+    share = value_weight(spark.table(name), "total_price", ["city_code"], "weight").select("house_id", "weight")
+    return unit.join(share, "house_id")
+
+
 def listing_attributes_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing attributes as ``house:<id>:attr`` keys with a JSON value."""
     l = listings(spark, data_dir)

@@ -388,3 +388,5 @@ d AS (SELECT house_id, CASE WHEN NOT isnan(area) THEN area END AS d FROM listing
 SELECT a.house_id, 1 / (1 + exp(-(a * x + CASE WHEN d = 0 THEN NULL ELSE b / d END))) AS score
 FROM a JOIN x ON a.house_id = x.house_id JOIN b ON a.house_id = b.house_id JOIN d ON a.house_id = d.house_id
 """
+
+LISTING_ATTRIBUTES = "SELECT house_id, city_code, total_price, area, rooms FROM listings"

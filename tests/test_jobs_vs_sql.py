@@ -59,6 +59,7 @@ CASES = {
     "operator_tree": (listings.combined_operator_tree, sql.COMBINED_OPERATOR_TREE),
     "flatten_snapshot": (listings.flatten_snapshot, sql.FLATTENED_SNAPSHOT),
     "multi_store_score": (listings.multi_store_score_of_tables, sql.MULTI_STORE_SCORE),
+    "listing_attributes_files": (listings.write_listing_attributes, sql.LISTING_ATTRIBUTES),
 }
 
 

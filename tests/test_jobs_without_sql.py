@@ -175,3 +175,30 @@ def test_listing_feature_list_covers_both_sources(spark, folder):
     n_list = con.execute("SELECT count(*) FROM listings").fetchone()[0]
     assert sum(r.feature == "line_score" for r in out) == n_lines
     assert sum(r.feature == "unit_price" for r in out) == n_list
+
+
+def test_named_dataset_feeds_two_steps(spark, folder):
+    out = {r.house_id: r for r in listings.shared_cleaned_listings(spark, folder).collect()}
+    clean = {r.house_id: r for r in listings.cleaned_listings(spark, folder).collect()}
+    cities = {r.house_id: r.city_code for r in listings.listings(spark, folder).collect()}
+    assert set(out) == set(clean)
+    totals = {}
+    for h, r in clean.items():
+        if cities[h] is not None and r.total_price is not None:
+            totals[cities[h]] = totals.get(cities[h], 0.0) + r.total_price
+    for h, r in out.items():
+        c = clean[h]
+        assert r.unit_price == (pytest.approx(c.total_price / c.area) if c.area else None)
+        t = totals.get(cities[h])
+        assert r.weight == (pytest.approx(c.total_price / t) if cities[h] is not None and t else None)
+
+
+def test_delimited_listing_files_refuse_an_existing_target(spark, folder, scratch):
+    import uuid
+
+    path = f"{scratch}/listings-{uuid.uuid4().hex}"
+    first = listings.write_listing_attributes(spark, folder, path)
+    assert first.count() == listings.listings(spark, folder).count()
+    with pytest.raises(Exception):
+        listings.write_listing_attributes(spark, folder, path)
+    assert listings.write_listing_attributes(spark, folder, path, mode="append").count() == 2 * first.count()
