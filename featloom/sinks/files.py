@@ -16,22 +16,27 @@ def to_delimited(df: DataFrame, columns: Sequence[str] | None = None, sep: str =
     Doubles are written with Spark's shortest round-trip text, so reading them
     back gives the same values.
     """
-    cols = list(columns or df.columns)
-    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]
-    return df.select(F.concat_ws(sep, *cells).alias("value"))
+    return df.select(_line(list(columns or df.columns), sep).alias("value"))
+
+
+def _line(cols: Sequence[str], sep: str):
+    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def check_cells(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "\t") -> None:
-    """Fail when any value holds the delimiter or a line break, which would
-    shift cells or split rows when read back."""
+def guarded(df: DataFrame, columns: Sequence[str] | None = None, sep: str = "\t") -> DataFrame:
+    """:func:`to_delimited`, failing the write when a value holds the
+    delimiter or a line break (which would shift cells or split rows when
+    read back).  The check runs inside the write's own tasks, so it costs no
+    extra pass over the data; a failed job commits no files."""
     cols = list(columns or df.columns)
-    bad = None
+    bad = F.lit(False)
     for c in cols:
         t = F.col(c).cast("string")
-        hit = t.contains(sep) | t.contains("\n") | t.contains("\r")
-        bad = hit if bad is None else bad | hit
-    if bad is not None and df.where(F.coalesce(bad, F.lit(False))).limit(1).count():
-        raise ValueError("a value holds the delimiter or a line break")
+        bad = bad | F.coalesce(t.contains(sep) | t.contains("\n") | t.contains("\r"), F.lit(False))
+    line = _line(cols, sep)
+    return df.select(
+        F.when(bad, F.raise_error(F.lit("a value holds the delimiter or a line break"))).otherwise(line).alias("value")
+    )
 
 
 def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = None,
@@ -43,6 +48,5 @@ def write_delimited(df: DataFrame, path: str, columns: Sequence[str] | None = No
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {SAVE_MODES}")
-    if check:
-        check_cells(df, columns, sep)
-    to_delimited(df, columns, sep).write.mode(mode).text(path)
+    out = guarded(df, columns, sep) if check else to_delimited(df, columns, sep)
+    out.write.mode(mode).text(path)

@@ -34,8 +34,9 @@ def test_delimited_round_trip_with_nulls(spark, scratch):
 
 def test_delimited_rejects_delimiters_and_line_breaks(spark, scratch):
     bad = spark.createDataFrame([("a\tb",), ("c\nd",)], "v string")
-    with pytest.raises(ValueError):
-        write_delimited(bad.limit(1), f"{scratch}/bad-{uuid.uuid4().hex}")
+    for i in range(2):
+        with pytest.raises(Exception, match="delimiter or a line break"):
+            write_delimited(bad.where(F.col("v") == bad.collect()[i].v), f"{scratch}/bad-{uuid.uuid4().hex}")
 
 
 def test_kv_value_is_json_without_null_fields(spark):
