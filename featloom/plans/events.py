@@ -214,3 +214,46 @@ def clicks_since(spark: SparkSession, table: str,
     from featloom.sources.catalog import scan_sql
 
     return scan_sql(spark, CLICKS_SINCE_SQL, {"table": table, "since": since.strftime("%Y-%m-%d %H:%M:%S")})
+
+
+def _click_exposure_totals(v: DataFrame, keys: list[str]) -> DataFrame:
+    totals = v.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("log_type") == "click", F.col("value"))), F.lit(0)).cast("bigint").alias("clicks"),
+        F.coalesce(F.sum(F.when(F.col("log_type") == "exposure", F.col("value"))), F.lit(0)).cast("bigint")
+        .alias("exposures"),
+    )
+    return totals.withColumn("ctr", ratio(F.col("clicks"), F.col("clicks") + F.col("exposures")))
+
+
+def client_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, exposures and CTR per client platform over the whole log.
+
+    Client names are trimmed and lower-cased, so upper-case variants of one
+    platform count together; each event counts once.
+    """
+    e = events(spark, data_dir).where(F.col("log_type").isin("click", "exposure"))
+    e = e.withColumn("client", F.lower(F.trim("client")))
+    v = event_counts(e, "event_id", "client").distinct()
+    return _click_exposure_totals(v, ["client"])
+
+
+def house_daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks, exposures and CTR per house and day the events happened
+    (``day`` as yyyyMMdd of create_time, whatever day they arrived)."""
+    e = events(spark, data_dir).where(F.col("house_id").isNotNull() & F.col("log_type").isin("click", "exposure"))
+    e = e.withColumn("day", F.date_format("create_time", "yyyyMMdd"))
+    v = event_counts(e, "event_id", "house_id", "day").distinct()
+    return _click_exposure_totals(v, ["house_id", "day"])
+
+
+def late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day ``pt``: events that arrived that day, how many of
+    them happened on an earlier day, and the longest delay in days.  Each
+    event counts once."""
+    e = events(spark, data_dir).select("event_id", "pt", F.to_date("create_time").alias("happened")).distinct()
+    delay = F.datediff(F.to_date("pt", "yyyyMMdd"), F.col("happened"))
+    return e.groupBy("pt").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(delay > 0).cast("bigint").alias("late"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )

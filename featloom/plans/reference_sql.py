@@ -390,3 +390,32 @@ FROM a JOIN x ON a.house_id = x.house_id JOIN b ON a.house_id = b.house_id JOIN
 """
 
 LISTING_ATTRIBUTES = "SELECT house_id, city_code, total_price, area, rooms FROM listings"
+
+CLIENT_CTR = f"""
+WITH once AS (SELECT DISTINCT event_id, lower(trim(client)) AS client, log_type, data FROM house_events
+              WHERE log_type IN ('click', 'exposure')),
+v AS (SELECT client, log_type, {_EVENT_VALUE} AS value FROM once),
+t AS (SELECT client,
+             coalesce(sum(value) FILTER (WHERE log_type = 'click'), 0)::BIGINT AS clicks,
+             coalesce(sum(value) FILTER (WHERE log_type = 'exposure'), 0)::BIGINT AS exposures
+      FROM v GROUP BY client)
+SELECT client, clicks, exposures, clicks / nullif(clicks + exposures, 0) AS ctr FROM t
+"""
+
+HOUSE_DAILY_CTR = f"""
+WITH once AS (SELECT DISTINCT event_id, house_id, strftime(create_time, '%Y%m%d') AS day, log_type, data
+              FROM house_events WHERE house_id IS NOT NULL AND log_type IN ('click', 'exposure')),
+v AS (SELECT house_id, day, log_type, {_EVENT_VALUE} AS value FROM once),
+t AS (SELECT house_id, day,
+             coalesce(sum(value) FILTER (WHERE log_type = 'click'), 0)::BIGINT AS clicks,
+             coalesce(sum(value) FILTER (WHERE log_type = 'exposure'), 0)::BIGINT AS exposures
+      FROM v GROUP BY house_id, day)
+SELECT house_id, day, clicks, exposures, clicks / nullif(clicks + exposures, 0) AS ctr FROM t
+"""
+
+LATE_ARRIVAL_COUNTS = """
+WITH e AS (SELECT DISTINCT event_id, pt, CAST(create_time AS DATE) AS happened FROM house_events),
+d AS (SELECT pt, date_diff('day', happened, strptime(pt, '%Y%m%d')::DATE) AS delay FROM e)
+SELECT pt, count(*) AS events, count(*) FILTER (WHERE delay > 0) AS late, max(delay)::INTEGER AS max_delay_days
+FROM d GROUP BY pt
+"""

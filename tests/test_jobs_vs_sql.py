@@ -60,6 +60,9 @@ CASES = {
     "flatten_snapshot": (listings.flatten_snapshot, sql.FLATTENED_SNAPSHOT),
     "multi_store_score": (listings.multi_store_score_of_tables, sql.MULTI_STORE_SCORE),
     "listing_attributes_files": (listings.write_listing_attributes, sql.LISTING_ATTRIBUTES),
+    "client_ctr": (events.client_ctr, sql.CLIENT_CTR),
+    "house_daily_ctr": (events.house_daily_ctr, sql.HOUSE_DAILY_CTR),
+    "late_arrival_counts": (events.late_arrival_counts, sql.LATE_ARRIVAL_COUNTS),
 }
 
 
