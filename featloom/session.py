@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,11 +37,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
 
-    Used where later steps depend on row positions that must not change if an
-    executor is lost and a task recomputed.
+    Used where later steps depend on partition assignments or row positions
+    that must not change if an executor is lost and a task recomputed.  The
+    data is persisted while the checkpoint is written, so writing the
+    checkpoint files does not compute it a second time.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
+# Session settings for large clusters.  Adaptive execution coalesces small
+# shuffle partitions, splits skewed join partitions and broadcasts join sides
+# only once their measured size is small; the RocksDB state store keeps
+# streaming state off the JVM heap.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_conf(spark: SparkSession, conf: dict[str, str] | None = None) -> None:
+    """Set runtime SQL settings (by default :data:`LARGE_CLUSTER_CONF`)."""
+    for k, v in (conf or LARGE_CLUSTER_CONF).items():
+        spark.conf.set(k, v)
 
 
 def table_path(data_dir: str, name: str) -> str:
