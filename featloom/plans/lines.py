@@ -282,8 +282,11 @@ def text_lines_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def line_counts_job(spark: SparkSession, path: str) -> DataFrame:
-    """Occurrences of each distinct line of a text export read from files."""
-    return count_lines(read_lines(spark, path))
+    """Occurrences of each distinct line of a text export read from files.
+
+    Lines are compared exactly, so a carriage return before the line feed
+    stays part of its line."""
+    return count_lines(read_lines(spark, path, strip_cr=False))
 
 
 def fresh_output(spark: SparkSession, name: str) -> str:

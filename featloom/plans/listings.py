@@ -222,3 +222,34 @@ def listing_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
         ratio(nan_to_null("total_price"), nan_to_null("area")).alias("value"),
     )
     return line_score.unionByName(unit)
+
+
+def house_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag of the snapshot's ``house:<id>:tags`` sets: the number of
+    listings carrying it and their mean unit price (over listings with one)."""
+    kv = read_table(spark, data_dir, "kv_dump").where(
+        (F.col("type") == "set") & F.col("key").startswith("house:") & F.col("key").endswith(":tags"))
+    tags = kv.select(F.regexp_extract("key", r"^house:(.*):tags$", 1).alias("house_id"),
+                     F.explode(F.array_distinct("items")).alias("tag")).where(F.col("tag").isNotNull())
+    prices = listings(spark, data_dir).select(
+        "house_id", ratio(nan_to_null("total_price"), nan_to_null("area")).alias("unit_price"))
+    joined = tags.join(prices, "house_id", "inner")
+    return joined.groupBy("tag").agg(F.count(F.lit(1)).alias("listings"), F.avg("unit_price").alias("mean_unit_price"))
+
+
+def recent_view_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user with a ``user:<id>:recent`` list in the snapshot: how many
+    distinct houses the list holds, how many of them the user clicked in the
+    event log, and that share."""
+    kv = read_table(spark, data_dir, "kv_dump").where(
+        (F.col("type") == "list") & F.col("key").startswith("user:") & F.col("key").endswith(":recent"))
+    recent = kv.select(F.regexp_extract("key", r"^user:(.*):recent$", 1).alias("uid"),
+                       F.explode(F.array_distinct("items")).alias("house_id")).where(F.col("house_id").isNotNull())
+    clicked = (
+        read_table(spark, data_dir, "house_events")
+        .where((F.col("log_type") == "click") & F.col("uid").isNotNull() & F.col("house_id").isNotNull())
+        .select("uid", "house_id").distinct().withColumn("_hit", F.lit(1))
+    )
+    per_user = recent.join(clicked, ["uid", "house_id"], "left").groupBy("uid").agg(
+        F.count(F.lit(1)).alias("recent"), F.count("_hit").alias("clicked"))
+    return per_user.withColumn("share", ratio(F.col("clicked"), F.col("recent")))

@@ -419,3 +419,22 @@ d AS (SELECT pt, date_diff('day', happened, strptime(pt, '%Y%m%d')::DATE) AS del
 SELECT pt, count(*) AS events, count(*) FILTER (WHERE delay > 0) AS late, max(delay)::INTEGER AS max_delay_days
 FROM d GROUP BY pt
 """
+
+HOUSE_TAG_COUNTS = """
+WITH t AS (SELECT DISTINCT regexp_extract(key, '^house:(.*):tags$', 1) AS house_id, unnest(items) AS tag
+           FROM kv_dump WHERE type = 'set' AND key LIKE 'house:%:tags'),
+p AS (SELECT house_id, CASE WHEN area = 0 OR isnan(area) OR isnan(total_price) THEN NULL
+                            ELSE total_price / area END AS unit_price FROM listings)
+SELECT tag, count(*) AS listings, avg(unit_price) AS mean_unit_price
+FROM t JOIN p USING (house_id) WHERE tag IS NOT NULL GROUP BY tag
+"""
+
+RECENT_VIEW_RECALL = """
+WITH r AS (SELECT DISTINCT regexp_extract(key, '^user:(.*):recent$', 1) AS uid, unnest(items) AS house_id
+           FROM kv_dump WHERE type = 'list' AND key LIKE 'user:%:recent'),
+c AS (SELECT DISTINCT uid, house_id FROM house_events
+      WHERE log_type = 'click' AND uid IS NOT NULL AND house_id IS NOT NULL),
+u AS (SELECT r.uid, count(*) AS recent, count(c.uid) AS clicked
+      FROM r LEFT JOIN c ON r.uid = c.uid AND r.house_id = c.house_id WHERE r.house_id IS NOT NULL GROUP BY r.uid)
+SELECT uid, recent, clicked, clicked::DOUBLE / nullif(recent, 0) AS share FROM u
+"""

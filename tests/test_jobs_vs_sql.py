@@ -63,6 +63,8 @@ CASES = {
     "client_ctr": (events.client_ctr, sql.CLIENT_CTR),
     "house_daily_ctr": (events.house_daily_ctr, sql.HOUSE_DAILY_CTR),
     "late_arrival_counts": (events.late_arrival_counts, sql.LATE_ARRIVAL_COUNTS),
+    "house_tag_counts": (listings.house_tag_counts, sql.HOUSE_TAG_COUNTS),
+    "recent_view_recall": (listings.recent_view_recall, sql.RECENT_VIEW_RECALL),
 }
 
 
