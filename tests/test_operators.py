@@ -14,7 +14,7 @@ from featloom.operators.encode import one_hot, value_set, value_weight
 from featloom.operators.fill import FieldRule, fill_median, fill_mean, pretreat
 from featloom.operators.filters import keep
 from featloom.operators.joins import join_full_outer, join_many_to_one, join_variables, lookup_keys, union_sources
-from featloom.operators.ordered import exact_median, running_total
+from featloom.operators.ordered import exact_median, ranked_median, running_total
 from featloom.operators.windows import latest_per_key, running_index
 from featloom.sources.kv import flatten_kv
 
@@ -49,11 +49,15 @@ def test_exact_median_matches_python_with_a_hot_value(spark):
         rows += [(g, float(v)) for v in vals]
     rows += [("g1", None), ("g4", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r.g: r.median for r in exact_median(df, "v", ["g"]).collect()}
-    for g in ("g1", "g2", "g3"):
-        vals = [v for gg, v in rows if gg == g and v is not None]
-        assert got[g] == statistics.median(vals)
-    assert "g4" not in got
+    for got in (
+        {r.g: r.median for r in exact_median(df, "v", ["g"]).collect()},
+        {r.g: r.median for r in exact_median(df, "v", ["g"], buffer_limit=10).collect()},
+        {r.g: r.median for r in ranked_median(df, "v", ["g"]).collect()},
+    ):
+        for g in ("g1", "g2", "g3"):
+            vals = [v for gg, v in rows if gg == g and v is not None]
+            assert got[g] == statistics.median(vals)
+        assert got.get("g4") is None
 
 
 def test_running_total_splits_a_hot_group_and_matches_brute_force(spark):
