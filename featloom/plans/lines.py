@@ -287,7 +287,3 @@ def line_counts_job(spark: SparkSession, path: str) -> DataFrame:
     Lines are compared exactly, so a carriage return before the line feed
     stays part of its line."""
     return count_lines(read_lines(spark, path, strip_cr=False))
-
-
-def fresh_output(spark: SparkSession, name: str) -> str:
-    return fresh_dir(spark, name)

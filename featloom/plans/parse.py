@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.functions.cells import cell_number, cell_text, split_cells
+from featloom.functions.cells import number, split_cells
 from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_int_strict
 from featloom.operators.select import composite_key
 
@@ -98,28 +98,9 @@ def kv_stat(kv: DataFrame, entry: str, name: str) -> DataFrame:
 
 def kv_stat_numbers(kv: DataFrame, entries: dict[str, str]) -> DataFrame:
     """Several numeric entries (as doubles) of the house stat map keys."""
-    from featloom.functions.cells import number
-
     stat = kv.where((F.col("type") == "map") & F.col("key").startswith("house:") & F.col("key").endswith(":stat"))
     house = F.regexp_extract("key", r"^house:(.*):stat$", 1)
     return stat.select(
         house.alias("house_id"),
         *[number(F.try_element_at(F.col("entries"), F.lit(e))).alias(n) for e, n in entries.items()],
     )
-
-
-__all__ = [
-    "cell_number",
-    "cell_text",
-    "cells",
-    "clean_edu",
-    "event_counts",
-    "kv_stat",
-    "kv_stat_numbers",
-    "showings",
-    "user_fields",
-    "EVENT_PATHS",
-    "LISTING_CELL_PATHS",
-    "SHOWING_PATHS",
-    "USER_PATHS",
-]
