@@ -80,15 +80,17 @@ def user_house_features(spark: SparkSession, data_dir: str, day: str) -> DataFra
         F.sort_array(F.collect_set(clean_edu(F.col("edu")))).alias("edu_set"),
     )
     prices = read_table(spark, data_dir, "listings").select("house_id", F.col("total_price").alias("price"))
-    rows = log.join(sets, "uid", "left").join(prices, "house_id", "left")
+    priced = log.join(prices, "house_id", "left")
 
-    totals = rows.where(F.col("uid").isNotNull() & F.col("price").isNotNull()).groupBy("uid").agg(
+    totals = priced.where(F.col("uid").isNotNull() & F.col("price").isNotNull()).groupBy("uid").agg(
         F.sum("price").alias("_total"))
-    rows = rows.join(totals, "uid", "left").withColumn(
+    indexed, size = index_vocabulary(log, "uid", "uid_index")
+    # Three joins on the same key: the log side is shuffled by uid once and
+    # the sets, totals and vocabulary meet it partition by partition.
+    rows = priced.join(sets, "uid", "left").join(totals, "uid", "left").join(indexed, "uid", "left")
+    rows = rows.withColumn(
         "price_weight", F.when(F.col("uid").isNotNull(), ratio(F.col("price"), F.col("_total"))))
-
-    indexed, size = index_vocabulary(rows, "uid", "uid_index")
-    rows = rows.join(indexed, "uid", "left").withColumn("uid_size", F.lit(size).cast("int"))
+    rows = rows.withColumn("uid_size", F.lit(size).cast("int"))
     rows = rows.withColumn("ctr", formula(CTR_FORMULA, {"click": "click_cnt", "expose": "expose_cnt"}))
     return rows.select(*FEATURE_COLUMNS)
 
