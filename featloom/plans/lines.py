@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.functions.cells import cell, cell_number, cell_text
+from featloom.functions.cells import WHITESPACE, cell, cell_number, cell_text
 from featloom.functions.formula import formula, sigmoid
 from featloom.functions.cells import number
 from featloom.functions.json import is_json_object, json_fields, leaf, to_count
@@ -117,11 +117,11 @@ def listing_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positional_score(lines: DataFrame, positions: dict[str, int], fill_blanks: str | None = None,
-                     text: str = SCORE_FORMULA, line_col: str = "line") -> DataFrame:
+                     text: str = SCORE_FORMULA, line_col: str = "line", pattern: str = WHITESPACE) -> DataFrame:
     """Score each line with a formula whose variables are bound to cell
     positions.  With ``fill_blanks``, every empty cell, and every bound cell
     past the end of the line, reads as that text first."""
-    c = cells(lines, line_col)
+    c = cells(lines, line_col, pattern=pattern)
     bound = {}
     for name, i in positions.items():
         raw = cell(F.col("_cells"), i)
@@ -199,14 +199,15 @@ def join_listing_showings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keyed scores
 
-def listing_variables(lines: DataFrame, line_col: str = "line", b_fill: float = 4.0) -> DataFrame:
-    """Key, x = house.age in the JSON cell (no fill) and b = cell 3 filled
-    with ``b_fill``, per listing line; lines with an empty key are dropped."""
+def listing_variables(lines: DataFrame, line_col: str = "line", b_fill: float = 4.0,
+                      x_path: str = "house.age") -> DataFrame:
+    """Key, x = ``x_path`` in the JSON cell 1 (no fill) and b = cell 3
+    filled with ``b_fill``, per line; lines with an empty key are dropped."""
     c = cells(lines, line_col)
-    j = json_fields(cell(F.col("_cells"), 1), {"house.age": "string"})
+    j = json_fields(cell(F.col("_cells"), 1), {x_path: "string"})
     return c.select(
         cell_text("_cells", 0).alias("house_id"),
-        number(leaf(j, "house.age")).alias("x"),
+        number(leaf(j, x_path)).alias("x"),
         F.coalesce(cell_number("_cells", 3), F.lit(b_fill)).alias("b"),
     ).where(F.col("house_id").isNotNull())
 
@@ -220,17 +221,22 @@ def rating_variables(lines: DataFrame, line_col: str = "line", a_fill: float = 3
     ).where(F.col("house_id").isNotNull())
 
 
-def score_variables(listings_lines: DataFrame, ratings_lines: DataFrame, line_col: str = "line") -> DataFrame:
+def score_variables(listings_lines: DataFrame, ratings_lines: DataFrame, line_col: str = "line",
+                    x_path: str = "house.age") -> DataFrame:
     """One row per key and pair of matching lines: house_id, x, a, b."""
     joined = join_variables(
-        [listing_variables(listings_lines, line_col), rating_variables(ratings_lines, line_col)], "house_id"
+        [listing_variables(listings_lines, line_col, x_path=x_path), rating_variables(ratings_lines, line_col)],
+        "house_id",
     )
     return joined.select("house_id", "x", "a", "b")
 
 
-def keyed_score(listings_lines: DataFrame, ratings_lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """sigmoid(a*x+b) per key and pair of matching listing and rating lines."""
-    v = score_variables(listings_lines, ratings_lines, line_col)
+def keyed_score(listings_lines: DataFrame, ratings_lines: DataFrame, line_col: str = "line",
+                x_path: str = "house.age") -> DataFrame:
+    """sigmoid(a*x+b) per key and pair of matching lines of two exports: x
+    from the JSON cell of the first (no fill), b from its cell 3 (missing:
+    4.0) and a from cell 2 of the second (missing: 3.0)."""
+    v = score_variables(listings_lines, ratings_lines, line_col, x_path)
     return v.select("house_id", formula(SCORE_FORMULA).alias("score"))
 
 

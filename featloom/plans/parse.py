@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.functions.cells import number, split_cells
+from featloom.functions.cells import WHITESPACE, number, split_cells
 from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_int_strict
 from featloom.operators.select import composite_key
 
@@ -38,9 +38,10 @@ SHOWING_PATHS = {
 LISTING_CELL_PATHS = {"house.houseid": "string", "house.age": "int", "house.name": "string"}
 
 
-def cells(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``_cells``: the line split at every single white-space character."""
-    return df.select(*keep, line_col, split_cells(line_col).alias("_cells"))
+def cells(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), pattern: str = WHITESPACE) -> DataFrame:
+    """Add ``_cells``: the line split at every single match of ``pattern``
+    (by default one white-space character)."""
+    return df.select(*keep, line_col, split_cells(line_col, pattern).alias("_cells"))
 
 
 def event_counts(events: DataFrame, *keep: str) -> DataFrame:
