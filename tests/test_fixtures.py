@@ -6,6 +6,9 @@ import uuid
 
 import pytest
 
+import datetime as dt
+
+from featloom.plans.events import house_ctr
 from featloom.plans.lines import keyed_score, positional_score
 from featloom.sources.text import read_lines
 
@@ -44,3 +47,25 @@ def test_positional_score_from_text_files(spark, scratch, sep, pattern):
     got = sorted(r.score for r in positional_score(lines, {"x": 0, "a": 1, "b": 2}, line_col="value",
                                                    pattern=pattern).collect())
     assert got == [0.9933071490757153, 0.999999999994891]
+
+
+def test_weekly_ctr_example(spark):
+    # Click and exposure rows made up for the test, including a re-delivered
+    # copy, an unreadable count and a row outside the week.
+    t = dt.datetime(2024, 3, 30, 12)
+    rows = [
+        (1, "h1", "click", t, '{"house":{"click":2}}'),
+        (2, "h1", "click", t, '{"house":{"click":"1"}}'),
+        (2, "h1", "click", t, '{"house":{"click":"1"}}'),
+        (3, "h1", "exposure", t, '{"house":{"exposure":9}}'),
+        (4, "h2", "click", t, '{"house":{"click":4}}'),
+        (5, "h3", "exposure", t, '{"house":{"exposure":5}}'),
+        (6, "h4", "click", t, '{"house":{"click":0}}'),
+        (7, "h4", "exposure", t, '{"house":{"exposure":0}}'),
+        (8, "h4", "click", t, '{"house":{"click":"many"}}'),
+        (9, "h5", "click", dt.datetime(2024, 3, 20), '{"house":{"click":1}}'),
+        (10, None, "click", t, '{"house":{"click":1}}'),
+    ]
+    e = spark.createDataFrame(rows, "event_id long, house_id string, log_type string, create_time timestamp_ntz, data string")
+    got = {r.house_id: (r.clicks, r.exposures, r.ctr) for r in house_ctr(e, dt.datetime(2024, 3, 31)).collect()}
+    assert got == {"h1": (3, 9, 0.25), "h2": (4, 0, 1.0), "h3": (0, 5, 0.0), "h4": (0, 0, None)}

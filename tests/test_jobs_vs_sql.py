@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from featloom.plans import daily, events, feeds, lines, listings, users
-from featloom.plans import reference_sql as sql
+from featloom.plans import sql_statements as sql
 from tests.conftest import data_dirs, duck, rows_of
 
 CASES = {

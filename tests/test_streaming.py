@@ -21,6 +21,7 @@ SCHEMA = "msg_offset bigint, msg_partition int, msg_time timestamp_ntz, msg_key
 
 
 def _msg(offset, house, field, value, ts, received):
+    """A feed message made up for the test."""
     body = {"house": {"house_id": house, field: value}, "ts": ts}
     return (offset, 0, received, house, json.dumps(body))
 
