@@ -182,3 +182,18 @@ def test_projection_streams(spark, odd):
             assert yuan[r.msg_offset] == pytest.approx(r.total_price * 10000)
     assert streams.prices_written_in_groups(spark, odd).count() == n
     assert streams.price_row_keys(spark, odd).where(F.col("default_key").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["store", "files"])
+def test_fanout_modes_write_only_their_target(spark, work, mode):
+    t = dt.datetime(2024, 3, 1)
+    _write(spark, f"{work}/p", 0, [_msg(1, "h1", "price", 300.0, "2024-03-01T00:10:00.000Z", t)])
+    _write(spark, f"{work}/a", 0, [_msg(1, "h1", "area", 60.0, "2024-03-01T00:11:00.000Z", t)])
+    jobs.merge_feeds_to_store(_feed(spark, f"{work}/p"), _feed(spark, f"{work}/a"), f"{work}/store",
+                              f"{work}/cp", updates=f"{work}/updates", mode=mode)
+    assert bool(glob.glob(f"{work}/store/*")) == (mode == "store")
+    assert bool(glob.glob(f"{work}/updates/*")) == (mode == "files")
+    if mode == "files":
+        assert [r.unit_price for r in spark.read.json(f"{work}/updates").collect()] == [5.0]
+    with pytest.raises(ValueError):
+        jobs.keyed_store_sink(f"{work}/store", None, "both")
