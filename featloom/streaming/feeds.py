@@ -25,10 +25,41 @@ def read_feed(spark: SparkSession, folder: str, pattern: str, schema: StructType
     return r.parquet(folder)
 
 
+def read_kafka_feed(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """A message topic as a stream with the feed columns the jobs expect:
+    msg_offset, msg_partition, msg_time (receive time, UTC wall clock),
+    msg_key and value as text.
+
+    Needs Spark's Kafka connector on the classpath.  The source tracks
+    offsets in the query checkpoint, so a restarted query resumes exactly
+    where it stopped.
+    """
+    r = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+    )
+    for k, v in (options or {}).items():
+        r = r.option(k, v)
+    raw = r.load()
+    return raw.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("msg_partition"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
+        .alias("msg_time"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+    )
+
+
 def instant(text: Column) -> Column:
-    """An ISO-8601 UTC time as a time-zone-free UTC timestamp; null when
-    absent or unparsable."""
-    return text.try_cast("timestamp_ntz")
+    """An ISO-8601 time (``Z`` or an explicit offset) as a time-zone-free
+    UTC timestamp, the way the tables store times; null when absent or
+    unparsable.  Text without a zone is read in the session time zone."""
+    local = text.try_cast("timestamp").cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
 
 
 def parse_messages(feed: DataFrame, field: str, value_name: str | None = None) -> DataFrame:

@@ -88,3 +88,37 @@ def test_tap_returns_the_saved_copy(spark, scratch):
     saved = tap(df, path)
     assert rows_of(saved.collect()) == rows_of(df.collect())
     assert "parquet" in saved._jdf.queryExecution().optimizedPlan().toString().lower() or saved.inputFiles()
+
+
+class ChunkFiles:
+    """A stand-in store client made up for the test: each call writes its
+    pairs to one file, so the test can count records per call."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def put_many(self, pairs):
+        import os
+
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            for k, v in pairs:
+                f.write(json.dumps([k, v]) + "\n")
+
+
+def test_kv_client_writes_in_bounded_chunks(spark, scratch):
+    import glob
+    import os
+
+    from featloom.sinks.kv import write_kv_client
+
+    folder = f"{scratch}/client-{uuid.uuid4().hex}"
+    os.makedirs(folder)
+    kv = spark.range(25).select(F.col("id").cast("string").alias("key"), F.lit("{}").alias("value")).repartition(3)
+    write_kv_client(kv, lambda: ChunkFiles(folder), batch_size=4)
+    sizes, keys = [], []
+    for f in glob.glob(f"{folder}/*"):
+        with open(f) as fh:
+            rows = [json.loads(line) for line in fh]
+        sizes.append(len(rows))
+        keys += [k for k, _ in rows]
+    assert max(sizes) <= 4 and sorted(keys, key=int) == [str(i) for i in range(25)]
