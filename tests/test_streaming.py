@@ -197,3 +197,15 @@ def test_fanout_modes_write_only_their_target(spark, work, mode):
         assert [r.unit_price for r in spark.read.json(f"{work}/updates").collect()] == [5.0]
     with pytest.raises(ValueError):
         jobs.keyed_store_sink(f"{work}/store", None, "both")
+
+
+def test_compaction_keeps_the_latest_rows(spark, work):
+    from featloom.streaming.store import compact
+
+    for batch_id, price in ((0, 1.0), (1, 2.0), (2, 3.0)):
+        rows = spark.createDataFrame([("h1", price), (f"h{batch_id + 2}", price)], "house_id string, total_price double")
+        write_batch(rows, f"{work}/store", batch_id)
+    assert compact(spark, f"{work}/store", "house_id", f"{work}/compacted") == 2
+    before = rows_of(read_latest(spark, f"{work}/store", "house_id").collect())
+    after = rows_of(read_latest(spark, f"{work}/compacted", "house_id").collect())
+    assert before == after and len(glob.glob(f"{work}/compacted/batch_id=*")) == 1
