@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit featloom/cli.py house_ctr_weekly /data/house --out /features/house_ctr
+    PYTHONPATH=. spark-submit featloom/cli.py house_ctr_weekly /data/house --out /features/house_ctr
 
 or ``python -m featloom.cli ...``.  The result is written as Parquet to
 ``--out`` (refusing an existing folder unless ``--mode`` says otherwise), or
