@@ -11,7 +11,7 @@ column into one buffer (see :func:`featloom.operators.ordered.exact_median`).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +104,6 @@ class FieldRule:
     name: str
     rule: object = None
     fill: object = None
-    extra: dict = field(default_factory=dict)
 
 
 def pretreat(df: DataFrame, fields: Sequence[FieldRule]) -> DataFrame:

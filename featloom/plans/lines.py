@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.functions.cells import WHITESPACE, cell, cell_number, cell_text
+from featloom.functions.cells import WHITESPACE, cell, cell_number, cell_text, number
 from featloom.functions.formula import formula, sigmoid
-from featloom.functions.cells import number
 from featloom.functions.json import is_json_object, json_fields, leaf, to_count
 from featloom.operators.aggregate import count_values, product_by_key
 from featloom.operators.fill import fill_blank_cells
@@ -31,14 +30,17 @@ SCORE_FORMULA = "(sigmoid (+ (* a x) b))"
 
 
 def listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The space-delimited listing export (one ``line`` per row)."""
     return read_table(spark, data_dir, "listing_lines")
 
 
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tab-delimited rating export (one ``line`` per row)."""
     return read_table(spark, data_dir, "rating_lines")
 
 
 def showing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON-lines showing export (one ``line`` per row)."""
     return read_table(spark, data_dir, "showing_lines")
 
 
