@@ -164,3 +164,12 @@ def test_flatten_key_value_snapshot(spark):
     assert got == sorted([("m", "a", None, "1"), ("m", "b", None, None), ("s", None, None, "x"),
                           ("s", None, None, "y"), ("l", None, 0, "h1"), ("l", None, 1, "h2"),
                           ("l", None, 2, "h1")], key=lambda t: tuple(str(x) for x in t))
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "k string, x double")
+    assert fill_median(empty, ["x"]).count() == 0
+    assert fill_mean(empty, ["x"]).count() == 0
+    assert column_statistics(empty, ["x"]).count() == 0
+    assert one_hot(empty, "k", "i", "n").count() == 0
+    assert running_index(empty, ["k"], [F.col("x").asc()]).count() == 0
