@@ -209,3 +209,18 @@ def test_compaction_keeps_the_latest_rows(spark, work):
     before = rows_of(read_latest(spark, f"{work}/store", "house_id").collect())
     after = rows_of(read_latest(spark, f"{work}/compacted", "house_id").collect())
     assert before == after and len(glob.glob(f"{work}/compacted/batch_id=*")) == 1
+
+
+def test_time_bounded_join_pairs_only_close_messages(spark, work):
+    t = dt.datetime(2024, 3, 1)
+    prices = [_msg(1, "h1", "price", 300.0, "2024-03-01T00:10:00.000Z", t),
+              _msg(2, "h2", "price", 100.0, "2024-03-01T05:00:00.000Z", t),
+              _msg(3, "h1", "price", None, "2024-03-01T00:20:00.000Z", t)]
+    areas = [_msg(1, "h1", "area", 60.0, "2024-03-01T00:40:00.000Z", t),
+             _msg(2, "h2", "area", 50.0, "2024-03-01T07:00:00.000Z", t)]
+    _write(spark, f"{work}/p", 0, prices)
+    _write(spark, f"{work}/a", 0, areas)
+    joined = jobs.join_feeds_within(_feed(spark, f"{work}/p"), _feed(spark, f"{work}/a"), "1 hour")
+    jobs.to_files(joined, f"{work}/out", f"{work}/cp")
+    got = [(r.house_id, r.total_price, r.area, r.unit_price) for r in spark.read.parquet(f"{work}/out").collect()]
+    assert got == [("h1", 300.0, 60.0, 5.0)]
