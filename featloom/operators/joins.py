@@ -69,6 +69,12 @@ def lookup_keys(df: DataFrame, keys: DataFrame, key) -> DataFrame:
     return df.join(keys, _keys(key), "left_semi")
 
 
+def lookup_values(df: DataFrame, key: str, values) -> DataFrame:
+    """Rows of ``df`` whose key is one of a short literal list (an ``IN``
+    predicate, which Parquet scans can push down)."""
+    return df.where(F.col(key).isin(list(values)))
+
+
 def union_sources(*frames: DataFrame) -> DataFrame:
     """Append frames, matching columns by name and keeping duplicates."""
     out = frames[0]

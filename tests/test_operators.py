@@ -13,7 +13,15 @@ from featloom.operators.aggregate import column_statistics, column_statistics_ap
 from featloom.operators.encode import one_hot, value_set, value_weight
 from featloom.operators.fill import FieldRule, fill_median, fill_mean, pretreat
 from featloom.operators.filters import keep
-from featloom.operators.joins import join_full_outer, join_many_to_one, join_variables, lookup_keys, union_sources
+from featloom.operators.joins import (
+    join_full_outer,
+    join_many_to_one,
+    join_variables,
+    lookup_keys,
+    lookup_values,
+    union_sources,
+)
+from featloom.operators.select import cast_cells
 from featloom.operators.ordered import exact_median, ranked_median, running_total
 from featloom.operators.windows import latest_per_key, running_index
 from featloom.sources.kv import flatten_kv
@@ -173,3 +181,14 @@ def test_empty_inputs(spark):
     assert column_statistics(empty, ["x"]).count() == 0
     assert one_hot(empty, "k", "i", "n").count() == 0
     assert running_index(empty, ["k"], [F.col("x").asc()]).count() == 0
+
+
+def test_declared_types_and_literal_lookups(spark):
+    lines = spark.createDataFrame([("k1 2024-03-01 7 true x",), ("k2 2024-13-01 n/a maybe",)], "line string")
+    out = cast_cells(lines, {"k": (0, "string"), "d": (1, "date"), "n": (2, "int"), "b": (3, "boolean"),
+                             "gone": (9, "double")}).collect()
+    import datetime as dt
+
+    assert [tuple(r) for r in out] == [("k1", dt.date(2024, 3, 1), 7, True, None), ("k2", None, None, None, None)]
+    df = spark.createDataFrame([(3,), (4,), (3,), (None,)], "key int")
+    assert sorted(r.key for r in lookup_values(df, "key", [3, 5]).collect()) == [3, 3]
