@@ -255,3 +255,38 @@ def late_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(delay > 0).cast("bigint").alias("late"),
         F.max(delay).cast("int").alias("max_delay_days"),
     )
+
+
+def house_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per house: times shown in recommendation lists, exposures and clicks
+    (sums of the logged counts), with click-through and show-to-click rates.
+    Each event counts once; a house appears when it has any of the three."""
+    shown = recommend_doc_counts(spark, data_dir).select("house_id", "shown")
+    e = events(spark, data_dir).where(F.col("house_id").isNotNull() & F.col("log_type").isin("click", "exposure"))
+    totals = _click_exposure_totals(event_counts(e, "event_id", "house_id").distinct(), ["house_id"]).drop("ctr")
+    funnel = shown.join(totals, "house_id", "full_outer").select(
+        "house_id",
+        F.coalesce("shown", F.lit(0)).cast("bigint").alias("shown"),
+        F.coalesce("exposures", F.lit(0)).cast("bigint").alias("exposures"),
+        F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
+    )
+    return funnel.withColumns({
+        "ctr": ratio(F.col("clicks"), F.col("clicks") + F.col("exposures")),
+        "show_to_click": ratio(F.col("clicks"), F.col("shown")),
+    })
+
+
+def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: events (each once), distinct houses, clicks rows, first
+    and last event time and the length in seconds."""
+    e = events(spark, data_dir).where(F.col("session_id").isNotNull()).select(
+        "event_id", "session_id", "house_id", "log_type", "create_time").distinct()
+    s = e.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("house_id").alias("houses"),
+        F.count_if(F.col("log_type") == "click").cast("bigint").alias("click_rows"),
+        F.min("create_time").alias("first_at"),
+        F.max("create_time").alias("last_at"),
+    )
+    seconds = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / F.lit(1e6)
+    return s.withColumn("seconds", seconds)

@@ -438,3 +438,30 @@ u AS (SELECT r.uid, count(*) AS recent, count(c.uid) AS clicked
       FROM r LEFT JOIN c ON r.uid = c.uid AND r.house_id = c.house_id WHERE r.house_id IS NOT NULL GROUP BY r.uid)
 SELECT uid, recent, clicked, clicked::DOUBLE / nullif(recent, 0) AS share FROM u
 """
+
+HOUSE_FUNNEL = f"""
+WITH once AS (SELECT DISTINCT ON (event_id) event_id, house_id, log_type, data FROM house_events
+              WHERE house_id IS NOT NULL AND log_type IN ('click', 'exposure')),
+v AS (SELECT house_id, log_type, {_EVENT_VALUE} AS value FROM once),
+t AS (SELECT house_id, coalesce(sum(value) FILTER (WHERE log_type = 'click'), 0)::BIGINT AS clicks,
+             coalesce(sum(value) FILTER (WHERE log_type = 'exposure'), 0)::BIGINT AS exposures
+      FROM v GROUP BY house_id),
+r AS (SELECT DISTINCT ON (event_id) event_id, data FROM house_events
+      WHERE log_type = 'recommend' AND json_valid(data) AND json_type(json_extract(data, '$.docs')) = 'ARRAY'),
+s AS (SELECT house_id, count(*) AS shown FROM
+        (SELECT unnest(json_extract_string(data, '$.docs[*]')) AS house_id FROM r) WHERE house_id IS NOT NULL
+      GROUP BY house_id),
+f AS (SELECT coalesce(s.house_id, t.house_id) AS house_id, coalesce(shown, 0)::BIGINT AS shown,
+             coalesce(exposures, 0)::BIGINT AS exposures, coalesce(clicks, 0)::BIGINT AS clicks
+      FROM s FULL OUTER JOIN t ON s.house_id = t.house_id)
+SELECT *, clicks / nullif(clicks + exposures, 0) AS ctr, clicks / nullif(shown, 0) AS show_to_click FROM f
+"""
+
+SESSION_ACTIVITY = """
+WITH e AS (SELECT DISTINCT event_id, session_id, house_id, log_type, create_time FROM house_events
+           WHERE session_id IS NOT NULL)
+SELECT session_id, count(*) AS events, count(DISTINCT house_id) AS houses,
+       count(*) FILTER (WHERE log_type = 'click') AS click_rows, min(create_time) AS first_at,
+       max(create_time) AS last_at, epoch_us(max(create_time) - min(create_time)) / 1e6 AS seconds
+FROM e GROUP BY session_id
+"""

@@ -65,6 +65,8 @@ CASES = {
     "late_arrival_counts": (events.late_arrival_counts, sql.LATE_ARRIVAL_COUNTS),
     "house_tag_counts": (listings.house_tag_counts, sql.HOUSE_TAG_COUNTS),
     "recent_view_recall": (listings.recent_view_recall, sql.RECENT_VIEW_RECALL),
+    "house_funnel": (events.house_funnel, sql.HOUSE_FUNNEL),
+    "session_activity": (events.session_activity, sql.SESSION_ACTIVITY),
 }
 
 
