@@ -18,6 +18,7 @@ Subpackages:
 * ``streaming`` - Structured Streaming feeds, latest-value state, keyed store,
   expiry, fan-out and batched writes.
 * ``plans``     - end-to-end jobs over the house-listing tables.
+* ``cli``       - run one job from the command line and write its result.
 """
 
 __version__ = "0.1.0"
