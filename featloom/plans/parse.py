@@ -77,16 +77,23 @@ def clean_edu(edu: Column) -> Column:
     return F.nullif(F.lower(F.trim(edu)), F.lit(""))
 
 
-def showings(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """showing_lines as (house_code, total_showing_cnt, dt, malformed)."""
+def showings(lines: DataFrame, line_col: str = "line", flag_malformed: bool = False) -> DataFrame:
+    """showing_lines as (house_code, total_showing_cnt, dt), plus
+    ``malformed`` with ``flag_malformed``.
+
+    A malformed line already parses to nulls; the flag needs a second,
+    validating parse, so it is only computed when asked for.
+    """
     parsed = lines.select(json_fields(line_col, SHOWING_PATHS).alias("_j"),
-                          is_json_object(line_col).alias("_ok"))
-    return parsed.select(
+                          (is_json_object(line_col) if flag_malformed else F.lit(True)).alias("_ok"))
+    cols = [
         F.when(F.col("_ok"), leaf("_j", "house.house_code")).alias("house_code"),
         F.when(F.col("_ok"), to_count(leaf("_j", "house.total_showing_cnt"))).alias("total_showing_cnt"),
         F.when(F.col("_ok"), leaf("_j", "dt")).alias("dt"),
-        (~F.col("_ok")).alias("malformed"),
-    )
+    ]
+    if flag_malformed:
+        cols.append((~F.col("_ok")).alias("malformed"))
+    return parsed.select(*cols)
 
 
 def kv_stat(kv: DataFrame, entry: str, name: str) -> DataFrame:
