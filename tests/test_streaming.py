@@ -220,7 +220,8 @@ def test_time_bounded_join_pairs_only_close_messages(spark, work):
              _msg(2, "h2", "area", 50.0, "2024-03-01T07:00:00.000Z", t)]
     _write(spark, f"{work}/p", 0, prices)
     _write(spark, f"{work}/a", 0, areas)
-    joined = jobs.join_feeds_within(_feed(spark, f"{work}/p"), _feed(spark, f"{work}/a"), "1 hour")
+    joined = jobs.join_feeds_within(_feed(spark, f"{work}/p"), _feed(spark, f"{work}/a"),
+                                    dt.timedelta(hours=1))
     jobs.to_files(joined, f"{work}/out", f"{work}/cp")
     got = [(r.house_id, r.total_price, r.area, r.unit_price) for r in spark.read.parquet(f"{work}/out").collect()]
     assert got == [("h1", 300.0, 60.0, 5.0)]
