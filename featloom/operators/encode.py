@@ -66,6 +66,7 @@ def index_vocabulary(df: DataFrame, column: str, index: str = "index") -> tuple[
     )
     ordered = reliable_checkpoint(ordered)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # A window over the whole size table is fine: it has one row per partition.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     size = offsets.agg(F.sum("_n")).first()[0] or 0
