@@ -14,11 +14,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from featloom.plans import chain, daily, events, feeds, lines, listings, streams, users
+from featloom.plans import chain, daily, events, feeds, houses, lines, listings, streams, users
 
 # Jobs that take (spark, data_dir), by name.
 JOBS = {
     "house_ctr_weekly": events.house_ctr_weekly,
+    "house_feature_table": houses.house_feature_table,
+    "house_funnel": events.house_funnel,
+    "session_activity": events.session_activity,
     "user_ctr_monthly": events.user_ctr,
     "client_ctr": events.client_ctr,
     "house_daily_ctr": events.house_daily_ctr,

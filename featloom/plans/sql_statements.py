@@ -465,3 +465,27 @@ SELECT session_id, count(*) AS events, count(DISTINCT house_id) AS houses,
        max(create_time) AS last_at, epoch_us(max(create_time) - min(create_time)) / 1e6 AS seconds
 FROM e GROUP BY session_id
 """
+
+HOUSE_FEATURE_TABLE = f"""
+WITH c AS ({WEEKLY_HOUSE_CTR}),
+r AS (SELECT DISTINCT ON (event_id) event_id, data FROM house_events
+      WHERE log_type = 'recommend' AND json_valid(data) AND json_type(json_extract(data, '$.docs')) = 'ARRAY'),
+s AS (SELECT house_id, count(*) AS shown FROM
+        (SELECT unnest(json_extract_string(data, '$.docs[*]')) AS house_id FROM r) WHERE house_id IS NOT NULL
+      GROUP BY house_id),
+sh AS ({LATEST_SHOWING}),
+k AS (SELECT house_id, {_num("entries['follow_cnt']")} AS follow_cnt, {_num("entries['visit_cnt']")} AS visit_cnt
+      FROM {_STAT}),
+ra AS (SELECT house_id, count(a) AS rating_n, avg(a) AS rating_mean FROM
+         (SELECT {_cell(0)} AS house_id, {_num('c[3]')} AS a FROM {_R}) WHERE house_id IS NOT NULL GROUP BY house_id)
+SELECT l.house_id, l.city_code,
+       CASE WHEN l.area = 0 OR isnan(l.area) OR isnan(l.total_price) THEN NULL ELSE l.total_price / l.area END
+         AS unit_price,
+       coalesce(c.clicks, 0)::BIGINT AS clicks_7d, coalesce(c.exposures, 0)::BIGINT AS exposures_7d, c.ctr AS ctr_7d,
+       coalesce(s.shown, 0)::BIGINT AS shown, sh.total_showing_cnt AS showings, k.follow_cnt, k.visit_cnt,
+       coalesce(ra.rating_n, 0)::BIGINT AS rating_n, ra.rating_mean
+FROM listings l
+LEFT JOIN c ON l.house_id = c.house_id LEFT JOIN s ON l.house_id = s.house_id
+LEFT JOIN sh ON l.house_id = sh.house_id LEFT JOIN k ON l.house_id = k.house_id
+LEFT JOIN ra ON l.house_id = ra.house_id
+"""

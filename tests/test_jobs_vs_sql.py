@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from featloom.plans import daily, events, feeds, lines, listings, users
+from featloom.plans import daily, events, feeds, houses, lines, listings, users
 from featloom.plans import sql_statements as sql
 from tests.conftest import data_dirs, duck, rows_of
 
@@ -67,6 +67,7 @@ CASES = {
     "recent_view_recall": (listings.recent_view_recall, sql.RECENT_VIEW_RECALL),
     "house_funnel": (events.house_funnel, sql.HOUSE_FUNNEL),
     "session_activity": (events.session_activity, sql.SESSION_ACTIVITY),
+    "house_feature_table": (houses.house_feature_table, sql.HOUSE_FEATURE_TABLE),
 }
 
 
