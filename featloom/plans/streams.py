@@ -11,13 +11,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featloom.session import fresh_dir, read_table
+from featloom.session import CATALOG_PREFIX, fresh_dir, read_table
 from featloom.streaming import jobs
 from featloom.streaming.feeds import read_feed
 
 
 def feed(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of ``data_dir`` read as a stream."""
+    """A table of ``data_dir`` read as a stream of its files."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError("streaming jobs read feeds from a folder of files or a topic, not a catalog database")
     schema = read_table(spark, data_dir, table).schema
     return read_feed(spark, data_dir, f"{table}.parquet", schema, max_files_per_trigger=max_files_per_trigger)
 

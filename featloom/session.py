@@ -75,11 +75,22 @@ def apply_conf(spark: SparkSession, conf: dict[str, str] | None = None) -> None:
         spark.conf.set(k, v)
 
 
+# Prefix of a data location naming a catalog database instead of a folder.
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
+    """Read one table of a data location.
+
+    ``data_dir`` is a folder holding ``<name>.parquet``, or
+    ``catalog:<database>`` to read the catalog table ``<database>.<name>``
+    (whose partitions and statistics the catalog then supplies).
+    """
+    if data_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{data_dir[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(table_path(data_dir, name))
