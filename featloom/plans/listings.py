@@ -15,7 +15,7 @@ from featloom.operators.joins import join_variables
 from featloom.plans.parse import cells, kv_stat, kv_stat_numbers, showings
 from featloom.session import fresh_dir, read_table
 from featloom.sinks.files import write_delimited
-from featloom.sinks.kv import to_kv
+from featloom.sinks.kv import to_kv, write_kv_files
 from featloom.sources.kv import flatten_kv
 from featloom.sources.named import name_dataset
 from featloom.sources.text import read_lines
@@ -128,11 +128,16 @@ def shared_cleaned_listings(spark: SparkSession, data_dir: str, name: str = "cle
     return unit.join(share, "house_id")
 
 
-def listing_attributes_kv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing attributes as ``house:<id>:attr`` keys with a JSON value."""
+def listing_attributes_kv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Listing attributes as ``house:<id>:attr`` keys with a JSON value,
+    written as JSON lines to ``out`` for a bulk loader; returns what was
+    written."""
     l = listings(spark, data_dir)
     key = F.concat(F.lit("house:"), F.col("house_id"), F.lit(":attr"))
-    return to_kv(l, key, ["city_code", "total_price", "area", "rooms"])
+    kv = to_kv(l, key, ["city_code", "total_price", "area", "rooms"])
+    out = out or fresh_dir(spark, "listing_attributes_kv")
+    write_kv_files(kv, out)
+    return spark.read.schema(kv.schema).json(out)
 
 
 def flatten_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
