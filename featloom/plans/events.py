@@ -109,18 +109,28 @@ def validate_events(e: DataFrame) -> DataFrame:
     return p.withColumn("reason", reason).drop("_j", "_n", "_ok").withColumn("valid", F.col("reason").isNull())
 
 
-def validate_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Validate payloads; valid rows go to the clean table
-    ``<work_dir>/table=clean`` and invalid rows, with their reason, to the
-    quarantine table ``<work_dir>/table=quarantine``, both in one pass over
-    the log.  Returns (event_id, log_type, valid, reason) per input row,
-    read from the two written tables."""
+def validate_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       table_prefix: str | None = None) -> DataFrame:
+    """Validate payloads in one pass over the log: valid rows go to the
+    clean table ``<prefix>_clean`` and invalid rows, with their reason, to
+    the quarantine table ``<prefix>_quarantine``; both are catalog tables
+    over the two folders of one partitioned write.  Returns
+    (event_id, log_type, valid, reason) per input row, read from the two
+    tables."""
     work_dir = work_dir or fresh_dir(spark, "event_log_validation")
+    prefix = table_prefix or "house_events_" + work_dir.rsplit("-", 1)[-1][:12]
     checked = validate_events(events(spark, data_dir))
     routed = checked.withColumn("table", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
     routed.drop("valid").write.mode("error").partitionBy("table").parquet(work_dir)
-    written = spark.read.parquet(work_dir)
-    return written.select("event_id", "log_type", F.col("reason").isNull().alias("valid"), "reason")
+    schema = routed.drop("valid", "table").schema
+    # A side with no rows has no folder yet; the explicit schema lets its table read as empty.
+    clean = spark.catalog.createTable(f"{prefix}_clean", path=f"{work_dir}/table=clean", source="parquet",
+                                      schema=schema)
+    quarantine = spark.catalog.createTable(f"{prefix}_quarantine", path=f"{work_dir}/table=quarantine",
+                                           source="parquet", schema=schema)
+    good = clean.select("event_id", "log_type", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    bad = quarantine.select("event_id", "log_type", F.lit(False).alias("valid"), "reason")
+    return good.unionByName(bad)
 
 
 def house_ctr(e: DataFrame, as_of: dt.datetime, period: dt.timedelta = WEEK) -> DataFrame:
