@@ -50,6 +50,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or show its result."""
     p = argparse.ArgumentParser(description="Run a featloom job over a folder of Parquet tables.")
     p.add_argument("job", choices=sorted(JOBS))
     p.add_argument("data_dir", help="folder holding one Parquet file per table")

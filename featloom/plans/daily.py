@@ -21,6 +21,7 @@ CTR_FORMULA = "(/ click (+ click expose))"
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per user, house and day count log."""
     return read_table(spark, data_dir, "user_house_daily")
 
 
@@ -92,6 +93,7 @@ def house_totals(d: DataFrame) -> DataFrame:
 
 
 def with_ctr(totals: DataFrame) -> DataFrame:
+    """Add ctr = clicks / (clicks + exposures), null when the sum is 0."""
     return totals.withColumn("ctr", ratio(F.col("clicks"), F.col("clicks") + F.col("exposures")))
 
 

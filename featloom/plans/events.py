@@ -22,6 +22,7 @@ WEEK = dt.timedelta(days=7)
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click, exposure and recommendation log."""
     return read_table(spark, data_dir, "house_events")
 
 

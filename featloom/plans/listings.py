@@ -24,6 +24,7 @@ LISTING_COLUMNS = ["house_id", "city_code", "total_price", "area", "rooms", "lis
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing master table, one row per house."""
     return read_table(spark, data_dir, "listings")
 
 

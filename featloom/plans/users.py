@@ -19,6 +19,7 @@ FEATURE_COLUMNS = ["uid", "house_id", "click_cnt", "expose_cnt", "age_set", "edu
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily user snapshots."""
     return read_table(spark, data_dir, "user_snapshots")
 
 
