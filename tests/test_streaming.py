@@ -225,3 +225,22 @@ def test_time_bounded_join_pairs_only_close_messages(spark, work):
     jobs.to_files(joined, f"{work}/out", f"{work}/cp")
     got = [(r.house_id, r.total_price, r.area, r.unit_price) for r in spark.read.parquet(f"{work}/out").collect()]
     assert got == [("h1", 300.0, 60.0, 5.0)]
+
+
+def test_message_times_are_utc_in_any_session_zone(spark):
+    from featloom.streaming.feeds import parse_messages
+
+    t = dt.datetime(2024, 3, 1)
+    rows = [_msg(1, "h1", "price", 1.0, "2024-03-01T08:00:00.500Z", t),
+            _msg(2, "h1", "price", 1.0, "2024-03-01T16:00:00.500+08:00", t),
+            _msg(3, "h1", "price", 1.0, "not a time", t)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        for zone in ("UTC", "America/Los_Angeles"):
+            spark.conf.set(key, zone)
+            got = [r.ts for r in parse_messages(df, "price").orderBy("msg_offset").collect()]
+            assert got == [dt.datetime(2024, 3, 1, 8, 0, 0, 500000)] * 2 + [None]
+    finally:
+        spark.conf.set(key, before)
