@@ -20,6 +20,7 @@ from featloom.plans import chain, daily, events, feeds, houses, lines, listings,
 JOBS = {
     "house_ctr_weekly": events.house_ctr_weekly,
     "house_feature_table": houses.house_feature_table,
+    "user_feature_table": events.user_feature_table,
     "house_funnel": events.house_funnel,
     "session_activity": events.session_activity,
     "user_ctr_monthly": events.user_ctr,

@@ -12,6 +12,7 @@ from featloom.functions.formula import ratio
 from featloom.functions.json import is_json_object, json_fields, leaf, to_count
 from featloom.operators.aggregate import count_by_key
 from featloom.operators.filters import recent, trailing_period, wall_clock
+from featloom.plans.listings import recent_view_recall
 from featloom.plans.parse import event_counts
 from featloom.session import fresh_dir, read_table
 from featloom.sinks.kv import to_kv, write_kv_files
@@ -301,3 +302,38 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     seconds = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / F.lit(1e6)
     return s.withColumn("seconds", seconds)
+
+
+def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user of the event log with: clicks, exposures and CTR;
+    sessions (distinct session ids); houses_clicked (distinct houses of click
+    rows); top_client (the client platform with the most events, names
+    trimmed and lower-cased, ties to the alphabetically first); recent and
+    recent_clicked from the snapshot's recent-view list (0 without a list).
+
+    Every source is reduced to one row per user before the joins; the
+    client mode is two partial aggregations (per user and client, then per
+    user), so a very active account is cheap.
+    """
+    e = events(spark, data_dir).where(F.col("uid").isNotNull()).select(
+        "event_id", "uid", "session_id", "house_id", "log_type", F.lower(F.trim("client")).alias("client")
+    ).distinct()
+    per_user = e.groupBy("uid").agg(
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct(F.when(F.col("log_type") == "click", F.col("house_id"))).alias("houses_clicked"),
+    )
+    per_client = e.groupBy("uid", "client").agg(F.count(F.lit(1)).alias("_n"))
+    top = per_client.groupBy("uid").agg(F.min(F.struct((-F.col("_n")).alias("_m"), "client")).alias("_t")).select(
+        "uid", F.col("_t.client").alias("top_client"))
+    ctr = user_ctr(spark, data_dir)
+    recall = recent_view_recall(spark, data_dir).select(
+        "uid", "recent", F.col("clicked").alias("recent_clicked"))
+    wide = per_user.join(top, "uid", "left").join(ctr, "uid", "left").join(recall, "uid", "left")
+    return wide.select(
+        "uid",
+        F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
+        F.coalesce("exposures", F.lit(0)).cast("bigint").alias("exposures"),
+        "ctr", "sessions", "houses_clicked", "top_client",
+        F.coalesce("recent", F.lit(0)).cast("bigint").alias("recent"),
+        F.coalesce("recent_clicked", F.lit(0)).cast("bigint").alias("recent_clicked"),
+    )

@@ -489,3 +489,18 @@ LEFT JOIN c ON l.house_id = c.house_id LEFT JOIN s ON l.house_id = s.house_id
 LEFT JOIN sh ON l.house_id = sh.house_id LEFT JOIN k ON l.house_id = k.house_id
 LEFT JOIN ra ON l.house_id = ra.house_id
 """
+
+USER_FEATURE_TABLE = f"""
+WITH e AS (SELECT DISTINCT event_id, uid, session_id, house_id, log_type, lower(trim(client)) AS client
+           FROM house_events WHERE uid IS NOT NULL),
+pu AS (SELECT uid, count(DISTINCT session_id) AS sessions,
+              count(DISTINCT house_id) FILTER (WHERE log_type = 'click') AS houses_clicked FROM e GROUP BY uid),
+pc AS (SELECT uid, client, count(*) AS n FROM e GROUP BY uid, client),
+top AS (SELECT uid, arg_min(client, (-n, client)) AS top_client FROM pc GROUP BY uid),
+c AS ({USER_CTR}),
+r AS ({RECENT_VIEW_RECALL})
+SELECT pu.uid, coalesce(c.clicks, 0)::BIGINT AS clicks, coalesce(c.exposures, 0)::BIGINT AS exposures, c.ctr,
+       pu.sessions, pu.houses_clicked, top.top_client, coalesce(r.recent, 0)::BIGINT AS recent,
+       coalesce(r.clicked, 0)::BIGINT AS recent_clicked
+FROM pu LEFT JOIN top ON pu.uid = top.uid LEFT JOIN c ON pu.uid = c.uid LEFT JOIN r ON pu.uid = r.uid
+"""

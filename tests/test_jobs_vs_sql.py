@@ -68,6 +68,7 @@ CASES = {
     "house_funnel": (events.house_funnel, sql.HOUSE_FUNNEL),
     "session_activity": (events.session_activity, sql.SESSION_ACTIVITY),
     "house_feature_table": (houses.house_feature_table, sql.HOUSE_FEATURE_TABLE),
+    "user_feature_table": (events.user_feature_table, sql.USER_FEATURE_TABLE),
 }
 
 
