@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from featloom.llm.frames import slices, texts
 
-WORDS_AT_ONCE = 24 << 20  # bytes of text whose distinct words are looked up together
+WORDS_AT_ONCE = 12 << 20  # bytes of text whose distinct words are looked up together
 
 # Python splits words at these control characters; the vocabulary does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -84,8 +84,8 @@ class WordEncoder:
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.parts = regex.compile(pattern).findall
         self.characters = _byte_characters()
-        self.known_parts = Memo(self._part, 200_000)
-        self.known_words = Memo(self._word, 300_000)
+        self.known_parts = Memo(self._part, 150_000)
+        self.known_words = Memo(self._word, 150_000)
 
     def _part(self, part: str) -> bytes:
         if not (part.isascii() and part.isprintable()):
