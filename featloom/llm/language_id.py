@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from featloom.llm.frames import slices
 from featloom.llm.word_tokens import Memo
 
-SAMPLE_ROWS = 5_000  # labelled documents the frequencies come from, about
-LEAST = 3            # times a word or n-gram must occur there
-LONGEST = 5          # letters of the longest n-grams
+SAMPLE_ROWS = 2_000  # labelled documents the frequencies come from, about
+LEAST = 5            # times a word or n-gram must occur there
+LONGEST = 4          # letters of the longest n-grams
 UNKNOWN = "und"
 
 _letters = re.compile(r"[^\W\d_]+")
@@ -38,35 +38,37 @@ def n_grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words (key ``word``) and n-grams (key ``_gram``) per language."""
+    """Log frequencies per language: ``words`` and ``grams`` say in which row of ``table``."""
 
     languages: list[str]
-    scores: dict[str, np.ndarray]
-    words: Memo = field(init=False, repr=False)
+    words: dict[str, int]
+    grams: dict[str, int]
+    table: list[tuple[float, ...]]
+    known: Memo = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self.words = Memo(self.score, 200_000)
-
-    def __getstate__(self) -> dict:
-        return {"languages": self.languages, "scores": self.scores}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__init__(**state)
-
-    def score(self, token: str) -> np.ndarray:
-        """Log frequencies of what is between two blanks; zeros without a letter."""
-        total = np.zeros(len(self.languages) + 1)
-        for word in _letters.findall(token):
-            total[-1] += 1  # counts words
-            if (known := self.scores.get(word)) is not None:
-                total[:-1] += known
-                continue
-            for n in range(LONGEST, 0, -1):
-                grams = [g for g in (self.scores.get("_" + g) for g in n_grams(word, n)) if g is not None]
-                if grams:
-                    total[:-1] += np.mean(grams, axis=0)
-                    break
-        return total
+        self.known = Memo(self.score, 100_000)
+
+    def __reduce__(self) -> tuple:
+        return LanguageModel, (self.languages, self.words, self.grams, self.table)
+
+    def _rows(self, word: str) -> list[int]:
+        """The rows that stand for a word: its own, or those of its longest known n-grams."""
+        if (row := self.words.get(word)) is not None:
+            return [row]
+        for n in range(LONGEST, 0, -1):
+            if rows := [row for row in map(self.grams.get, n_grams(word, n)) if row is not None]:
+                return rows
+        return []
+
+    def score(self, token: str) -> tuple[float, ...]:
+        """Log frequencies of what is between two blanks, then its number of words."""
+        words = [token] if token.isalpha() else _letters.findall(token)
+        means = [[sum(column) / len(rows) for column in zip(*map(self.table.__getitem__, rows))]
+                 for rows in map(self._rows, words) if rows]
+        if len(means) == 1:
+            return *means[0], len(words)
+        return *(sum(m[i] for m in means) for i in range(len(self.languages))), len(words)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability."""
@@ -74,7 +76,7 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         words = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
         distinct = words.flatten().dictionary_encode()
-        table = np.array([self.words[w] for w in distinct.dictionary.to_pylist()]).reshape(-1, len(self.languages) + 1)
+        table = np.array([self.known[w] for w in distinct.dictionary.to_pylist()]).reshape(-1, len(self.languages) + 1)
         index = distinct.indices.to_numpy()
         starts = words.offsets.to_numpy() - words.offsets[0].as_py()
         names, chances = [], []
@@ -117,10 +119,11 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
               .where(F.col("n") >= LEAST).select("part", "by").toPandas())
     languages = sorted({lang for by in counts["by"] for lang in by})
     table = np.array([[by.get(lang, 0) for lang in languages] for by in counts["by"]], float).reshape(-1, len(languages)) + 0.5
-    is_gram = counts["part"].str.startswith("_").to_numpy(bool)
+    is_gram = np.array([part.startswith("_") for part in counts["part"]], bool)
     for kind in (is_gram, ~is_gram):
         table[kind] = np.log(table[kind] / table[kind].sum(axis=0)) if kind.any() else table[kind]
-    return LanguageModel(languages, dict(zip(counts["part"], table.astype(np.float32))))
+    rows = dict(zip(counts["part"], range(len(counts))))
+    return LanguageModel(languages, {w: i for w, i in rows.items() if w[0] != "_"}, {g[1:]: i for g, i in rows.items() if g[0] == "_"}, list(map(tuple, table.tolist())))
 
 
 def language(text: Column, model: LanguageModel) -> Column:
