@@ -76,7 +76,7 @@ class LanguageModel:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         words = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
         distinct = words.flatten().dictionary_encode()
-        table = np.array([self.known[w] for w in distinct.dictionary.to_pylist()]).reshape(-1, len(self.languages) + 1)
+        table = np.array([self.known[w] for w in distinct.dictionary.to_pylist()], float).reshape(-1, len(self.languages) + 1)
         index = distinct.indices.to_numpy()
         starts = words.offsets.to_numpy() - words.offsets[0].as_py()
         names, chances = [], []
@@ -118,7 +118,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
               .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
               .where(F.col("n") >= LEAST).select("part", "by").toPandas())
     languages = sorted({lang for by in counts["by"] for lang in by})
-    table = np.array([[by.get(lang, 0) for lang in languages] for by in counts["by"]], float).reshape(-1, len(languages)) + 0.5
+    table = np.array([[by.get(lang, 0) for lang in languages] for by in counts["by"]], float).reshape(len(counts), len(languages)) + 0.5
     is_gram = np.array([part.startswith("_") for part in counts["part"]], bool)
     for kind in (is_gram, ~is_gram):
         table[kind] = np.log(table[kind] / table[kind].sum(axis=0)) if kind.any() else table[kind]

@@ -86,7 +86,7 @@ def spanning_links(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             one = frontier.pop()
-            near = np.bitwise_count(rest ^ one) <= distance
+            near = np.bitwise_count((rest ^ one).view(np.uint64)) <= distance
             if near.any():
                 found = rest[near]
                 links += [(int(one), int(other)) for other in found]
