@@ -33,6 +33,7 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|xmp)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+SPLITS = 32  # groups that the pages of each host are dealt to
 WHOLE = 0.8  # share of a page's text that its container must hold
 
 
@@ -142,5 +143,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path is not null")
     winners = (votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("host").agg(F.max_by("path", F.struct("n", "path")).alias("path")))
-    chosen = pages.join(winners, "host", "left").select("page_id", "url", "html", "path")
+    # A host may hold a third of all pages: its winning path is copied to SPLITS groups of them.
+    group = F.pmod(F.xxhash64("page_id"), F.lit(SPLITS)).cast("int").alias("group")
+    copies = winners.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("group"))
+    chosen = pages.select("*", group).join(copies, ["host", "group"], "left").select("page_id", "url", "html", "path")
     return chosen.mapInArrow(extract, "page_id long, url string, text string")
