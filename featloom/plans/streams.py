@@ -21,7 +21,8 @@ def feed(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger:
     if data_dir.startswith(CATALOG_PREFIX):
         raise ValueError("streaming jobs read feeds from a folder of files or a topic, not a catalog database")
     schema = read_table(spark, data_dir, table).schema
-    return read_feed(spark, data_dir, f"{table}.parquet", schema, max_files_per_trigger=max_files_per_trigger)
+    # As a pattern the path matches a single file as well as a folder of part files.
+    return read_feed(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]", None, schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def _through_files(spark: SparkSession, stream: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:

@@ -9,15 +9,18 @@ from pyspark.sql.types import StructType
 from featloom.functions.json import json_fields, leaf
 
 
-def read_feed(spark: SparkSession, folder: str, pattern: str, schema: StructType,
+def read_feed(spark: SparkSession, folder: str, pattern: str | None, schema: StructType,
               recursive: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files of ``folder`` whose names
-    match ``pattern``; new files are picked up by later micro-batches.
+    """A streaming DataFrame over the Parquet files of ``folder``, those whose
+    names match ``pattern`` if given; new files are picked up by later
+    micro-batches.
 
     The file source records each file it has read in the query checkpoint,
     so a restarted query neither rereads nor skips a file.
     """
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    r = spark.readStream.schema(schema)
+    if pattern:
+        r = r.option("pathGlobFilter", pattern)
     if recursive:
         r = r.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -54,12 +57,18 @@ def read_kafka_feed(spark: SparkSession, servers: str, topic: str, starting: str
     )
 
 
+# A full ISO-8601 date and time with its zone.
+DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def instant(text: Column) -> Column:
     """An ISO-8601 time (``Z`` or an explicit offset) as a time-zone-free
     UTC timestamp, the way the tables store times; null when absent or
-    unparsable.  Text without a zone is read in the session time zone."""
-    local = text.try_cast("timestamp").cast("timestamp_ntz")
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    anything else.  It is counted from 1970 in UTC, so the session time zone
+    and its clock changes do not matter."""
+    micros = F.unix_micros(F.when(text.rlike(DATE_TIME), text.try_cast("timestamp")))
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def parse_messages(feed: DataFrame, field: str, value_name: str | None = None) -> DataFrame:
@@ -69,12 +78,12 @@ def parse_messages(feed: DataFrame, field: str, value_name: str | None = None) -
     paths = {"house.house_id": "string", f"house.{field}": "double", "ts": "string"}
     p = feed.select("*", json_fields("value", paths).alias("_j"))
     v = leaf("_j", f"house.{field}")
-    house = F.nullif(leaf("_j", "house.house_id"), F.lit(""))
+    house = leaf("_j", "house.house_id")
     ts = instant(leaf("_j", "ts"))
     return p.select(
         *feed.columns,
         house.alias("house_id"),
-        F.when(~F.isnan(v), v).alias(value_name),
+        F.when(F.abs(v) < float("inf"), v).alias(value_name),
         ts.alias("ts"),
-        (house.isNotNull() & ts.isNotNull()).alias("counts"),
+        (F.coalesce(house != "", F.lit(False)) & ts.isNotNull()).alias("counts"),
     )

@@ -54,7 +54,7 @@ def test_results_do_not_depend_on_partitioning(spark, data, parts):
     df = spark.createDataFrame(data, "k string, v double")
     again = df.repartition(parts)
     def med(d):
-        return _sorted((r.k or "", r.median) for r in exact_median(d, "v", ["k"], buffer_limit=0).collect())
+        return _sorted((r.k or "", r.median) for r in exact_median(d, "v", ["k"]).collect())
 
     assert med(df) == med(again)
     def pos(d):
