@@ -75,6 +75,14 @@ def to_count(text) -> Column:
     return F.when(F.trim(t).rlike(INTEGER), F.trim(t).try_cast("bigint"))
 
 
+def count_at(json_col, path: str) -> Column:
+    """The count at a dotted path: a whole JSON number in any notation, such as
+    ``2``, ``2.0`` or ``2e0``, or a string holding a whole number; else null."""
+    number = leaf(json_fields(json_col, {path: "double"}), path)
+    whole = F.when(number == F.floor(number), number.try_cast("bigint"))
+    return F.coalesce(to_count(leaf(json_fields(json_col, {path: "string"}), path)), whole)
+
+
 def to_int_strict(text) -> Column:
     """Like :func:`to_count` but as int."""
     t = _col(text)

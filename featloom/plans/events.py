@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.cells import nan_to_null
 from featloom.functions.formula import ratio
-from featloom.functions.json import is_json_object, json_fields, leaf, to_count
+from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count
 from featloom.operators.aggregate import count_by_key
 from featloom.operators.filters import recent, trailing_period, wall_clock
 from featloom.plans.listings import recent_view_recall
@@ -30,8 +30,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_values_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per house: the number of readable house.click values and their total."""
     e = events(spark, data_dir).where(F.col("house_id").isNotNull())
-    parsed = e.select("house_id", to_count(leaf(json_fields("data", {"house.click": "string"}), "house.click"))
-                      .alias("click"))
+    parsed = e.select("house_id", count_at("data", "house.click").alias("click"))
     return count_by_key(parsed, "house_id", "click")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import WHITESPACE, number, split_cells
-from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_int_strict
+from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count, to_int_strict
 from featloom.operators.select import composite_key
 
 # Paths read from an event-log payload: click and exposure counts are read as
@@ -47,13 +47,11 @@ def cells(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), pat
 def event_counts(events: DataFrame, *keep: str) -> DataFrame:
     """Event rows with ``value``: the click count of click rows and the
     exposure count of exposure rows (null when missing or unreadable)."""
-    j = json_fields("data", {"house.click": "string", "house.exposure": "string"})
-    parsed = events.select(*keep, "log_type", j.alias("_j"))
     value = (
-        F.when(F.col("log_type") == "click", to_count(leaf("_j", "house.click")))
-        .when(F.col("log_type") == "exposure", to_count(leaf("_j", "house.exposure")))
+        F.when(F.col("log_type") == "click", count_at("data", "house.click"))
+        .when(F.col("log_type") == "exposure", count_at("data", "house.exposure"))
     )
-    return parsed.select(*keep, "log_type", value.alias("value"))
+    return events.select(*keep, "log_type", value.alias("value"))
 
 
 def user_fields(snapshots: DataFrame, *keep: str) -> DataFrame:

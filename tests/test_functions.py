@@ -81,3 +81,12 @@ def test_formula_errors_are_clear():
 def test_sigmoid_is_the_logistic_function(spark):
     got = spark.range(1).select(sigmoid(F.lit(5.0))).first()[0]
     assert math.isclose(got, 0.9933071490757153, rel_tol=0, abs_tol=1e-15)
+
+
+def test_counts_accept_every_notation_of_a_whole_number(spark):
+    from featloom.functions.json import count_at
+
+    texts = ["2", "2.0", "1e1", '"2"', '"x"', "2.5", "null", '"2.0"']
+    df = spark.createDataFrame([(i, f'{{"house":{{"click":{t}}}}}') for i, t in enumerate(texts)], "i int, data string")
+    got = [r[0] for r in df.orderBy("i").select(count_at("data", "house.click")).collect()]
+    assert got == [2, 2, 10, 2, None, None, None, None]
