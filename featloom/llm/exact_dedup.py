@@ -16,13 +16,14 @@ import os
 import pickle
 import tempfile
 from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featloom.llm.frames import keep_listed, slices, texts
+from featloom.llm.frames import saved, slices, texts
 
 COMBINE_BYTES = 16 << 20  # texts a task holds while it combines copies
 TRIE_BYTES = 96 << 20     # texts a trie holds before it writes subtrees out
@@ -193,13 +194,7 @@ def text_owners(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         for batch in slices(batches):
             for owner, copies, digest, content in zip(*(c.to_pylist() for c in batch.columns)):
                 trie.insert(len(content).to_bytes(8, "big") + content, owner, copies, digest)
-        rows = []
-        for row in trie.owners():
-            rows.append(row)
-            if len(rows) == 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["keep_id", "group_size", "digest"])
-                rows = []
-        if rows:
+        for rows in batched(trie.owners(), 10_000):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["keep_id", "group_size", "digest"])
 
@@ -222,5 +217,15 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, one of each group of equal texts, with all their columns."""
-    return keep_listed(docs, text_owners(docs, keep).select(F.col("keep_id").alias("doc_id")))
+    """The rows of ``docs`` that stay, one of each group of equal texts, with all their columns.
+
+    Rows may share a doc_id or have none.  Of rows with equal id and text any
+    one stays, so a row delivered twice is left once.
+    """
+    owners = saved(text_owners(docs, keep).select(F.col("keep_id").alias("__id"), F.lower(F.hex("digest")).alias("__digest")), "owners")
+    same = F.col("doc_id").eqNullSafe(F.col("__id"))
+    stay = docs.join(owners, same & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("__digest")), "left_semi")
+    shared = docs.groupBy(F.col("doc_id").alias("__id")).count().where("count > 1").select("__id")
+    once = stay.join(shared, same, "left_anti")
+    return once.union(stay.join(shared, same, "left_semi").withColumn("__text", F.coalesce("text", F.lit("")))
+                      .dropDuplicates(["doc_id", "__text"]).drop("__text"))

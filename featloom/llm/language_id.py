@@ -7,7 +7,6 @@ ones, down to single letters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -16,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ LEAST = 5            # times a word or n-gram must occur there
 LONGEST = 4          # letters of the longest n-grams
 UNKNOWN = "und"
 
-_letters = re.compile(r"[^\W\d_]+")
+_letters = regex.compile(r"\p{L}+")
 
 
 def n_grams(word: str, n: int) -> list[str]:

@@ -11,6 +11,8 @@ The scan uses DataFrame functions only.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     found nearly whole; ``score`` is the best share of any phrase that was
     found.  A null text has no words.
     """
-    found = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), BETWEEN), "")
+    found = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase), BETWEEN), "")
     # The empty word at the end meets the row without a phrase and so carries every document through the join.
     words = docs.select("doc_id", F.concat(found, F.array(F.lit(""))).alias("words"))
     following = F.slice("words", F.lit(2), F.size("words"))

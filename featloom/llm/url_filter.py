@@ -26,6 +26,7 @@ BLOCKED_NAMES = (
     "hot adult cams", "free porn videos xxx", "sexy singles dating tonight", "nude girls live cams",
     "cracked software keygen download", "warez torrent free movies", "replica watches cheap outlet",
     "payday loans fast cash", "crypto doubling bonus win", "earn money fast home", "free gift cards win", "seo backlinks cheap",
+    "spam link farm", "malware phishing login",
 )
 ALLOWED_NAMES = (
     "daily news journal", "city library archive", "open science research", "university physics department",
@@ -33,6 +34,7 @@ ALLOWED_NAMES = (
     "software documentation guide", "travel photo blog", "garden cooking recipes", "music review magazine",
     "book club forum", "state government records", "sports news report", "art gallery events",
     "language learning course", "nature wildlife journal", "family history archive", "computer science notes",
+    "farm produce market", "railway link timetable",
 )
 
 

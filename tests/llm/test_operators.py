@@ -107,6 +107,12 @@ def test_equal_texts_form_one_group(docs, no_docs):
     assert exact_dedup.duplicate_groups(no_docs).count() == 0
 
 
+def test_repeated_rows_and_ids_leave_one_row_a_text(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (0, "b"), (None, "c"), (None, "c"), (None, "a"), (2, None), (2, ""), (3, "d")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(((r.text or "", r.doc_id) for r in kept), key=str) == [("", 2), ("a", 1), ("b", 0), ("c", None), ("d", 3)]
+
+
 def test_token_files_round_trip(spark, docs, no_docs, tmp_path):
     path, at = f"file://{tmp_path}/tokens", 0
     vocabulary = word_tokens.tokenizer_file("word_bpe_49k.json")
@@ -135,11 +141,11 @@ def test_url_rules_and_classifier(spark):
 
 def test_license_places_match_a_plain_search(spark):
     texts = [None, "", "All rights reserved. ALL RIGHTS, reserved!", "CC BY-NC 4.0 cc by", "all rights are reserved",
-             "Licensed under the Apache License, Version 2.0.", "cc" + " by cc" * 500]
+             "Licensed under the Apache License, Version 2.0.", "cc" + " by cc" * 500, "all rights reserved by \u212aim \u0130"]
     frame = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, phrase string")
     got = license_scan.scan_licenses(frame).orderBy("doc_id").collect()
     for row, text in zip(got, texts, strict=True):
-        words = re.findall(r"[a-z0-9]+", (text or "").lower())
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").translate({c: c + 32 for c in range(65, 91)}))
         starts = [i for p in license_scan.PHRASES for i in range(len(words)) if words[i:i + len(p.split())] == p.split()]
         assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
         assert 0 <= row.score <= 1
@@ -220,7 +226,7 @@ def test_languages_of_held_out_texts(spark, no_docs):
     words = {"en": "the and of that with this from house".split(), "de": "der und nicht mit das ein haus für".split()}
     rows = [(i, " ".join(rng.choices(words[lang], k=8)), lang) for i, lang in enumerate(["en", "de"] * 60)]
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    tests = [("The houses, of that!", "en"), ("Häuser und nicht das", "de"), (None, "und"), ("12 !?", "und"), ("", "und")]
+    tests = [("The houses, of that!", "en"), ("Häuser und nicht das", "de"), (None, "und"), ("12 !?", "und"), ("½ ² ①", "und"), ("", "und")]
     frame = spark.createDataFrame(tests, "text string, lang string")
     for row in frame.select("lang", language_id.language(F.col("text"), model).alias("guess")).collect():
         assert row.guess.lang == row.lang and 0 <= row.guess.score <= 1
