@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -47,7 +46,7 @@ class LanguageModel:
     known: Memo = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self.known = Memo(self.score, 100_000)
+        self.known = Memo(self.score, 50_000)
 
     def __reduce__(self) -> tuple:
         return LanguageModel, (self.languages, self.words, self.grams, self.table)
@@ -133,14 +132,14 @@ def language(text: Column, model: LanguageModel) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
+    @F.arrow_udf("lang string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
             names, chances = [], []
-            for part in slices([pa.RecordBatch.from_arrays([pa.array(series, pa.string(), from_pandas=True)], ["text"])], 8 << 20):
+            for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], 2 << 20):
                 some = shared.value.predict(part.column(0))
                 names += some[0]
                 chances += some[1]
-            yield pd.DataFrame({"lang": names, "score": chances})
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(chances, pa.float64())], ["lang", "score"])
 
     return predict(text)
