@@ -61,9 +61,15 @@ def leaf(parsed, path: str) -> Column:
 
 
 def is_json_object(json_col) -> Column:
-    """True when the text is a complete, valid JSON object."""
+    """True when the text is a complete, valid JSON object.
+
+    The JSON functions read the first value and ignore what follows, and they
+    take single quotes; as an array of one element nothing may follow, and the
+    variant parser takes strict JSON only.
+    """
     c = _col(json_col)
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & F.try_parse_json(c).isNotNull(), F.lit(False))
 
 
 def to_count(text) -> Column:
@@ -83,6 +89,13 @@ def count_at(json_col, path: str) -> Column:
     return F.coalesce(to_count(leaf(json_fields(json_col, {path: "string"}), path)), whole)
 
 
+def to_whole(text) -> Column:
+    """A number in any decimal notation, such as ``2``, ``2.0`` or ``2e0``, as
+    bigint without its fraction; else null."""
+    t = F.trim(_col(text))
+    return F.coalesce(to_count(t), to_number(t).try_cast("bigint"))
+
+
 def to_int_strict(text) -> Column:
     """Like :func:`to_count` but as int."""
     t = _col(text)

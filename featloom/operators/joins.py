@@ -10,6 +10,8 @@ sort-merge join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +39,20 @@ def join_variables(sources: Sequence[DataFrame], key) -> DataFrame:
 def join_full_outer(left: DataFrame, right: DataFrame, key) -> DataFrame:
     """Full outer join on a key; the key column holds whichever side is present.
 
-    Rows whose key is null never match and appear once, unmatched.
+    Rows whose key is null never match and appear once, unmatched.  Adaptive
+    execution cannot split a hot key of a full outer join, but it can in a left
+    join; the unmatched rows of the right side and those without a key, which
+    need no match, are appended to one.  Clashing non-key columns are an error.
     """
-    return left.join(right, _keys(key), "full_outer")
+    keys = _keys(key)
+    if clash := (set(left.columns) & set(right.columns)) - set(keys):
+        raise ValueError(f"columns {sorted(clash)} exist on both sides of the join")
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    some, others = left.where(known), right.where(known)
+    return union_sources(
+        some.join(others, keys, "left"),
+        others.join(some.select(*keys).distinct(), keys, "left_anti"),
+        left.where(~known), right.where(~known))
 
 
 def join_many_to_one(fact: DataFrame, dims: Sequence[DataFrame], key, check_unique: bool = False) -> DataFrame:

@@ -20,10 +20,11 @@ def join_count_union(spark: SparkSession, data_dir: str, work_dir: str | None =
                      final: str = "(/ total n)") -> DataFrame:
     """Run the chain over the daily log, the listings and the rating lines.
 
-    1. join: full outer join of the daily log's rows with the listing
-       attributes on house_id (every log row and every unmatched listing);
-    2. count: per house, the number of rows and the total of click_cnt, a
+    1. count: per house, the number of log rows and the total of click_cnt, a
        missing count filled with 0;
+    2. join: full outer join of those counts with the listings on house_id; a
+       listing without log rows has n and total 0.  Counting first leaves one
+       row per house to join, however hot a house is;
     3. union: those per-house counts beside per-house counts of the rating
        lines' scores (missing scores skipped), labelled by ``source``;
     4. statistics: a profile of the union's n and total, saved under
@@ -34,10 +35,10 @@ def join_count_union(spark: SparkSession, data_dir: str, work_dir: str | None =
     """
     work_dir = work_dir or fresh_dir(spark, "join_count_union")
     log = read_table(spark, data_dir, "user_house_daily").select("house_id", "click_cnt")
-    attrs = read_table(spark, data_dir, "listings").select("house_id", "total_price", "area")
-    joined = join_full_outer(log, attrs, "house_id")
+    counts = count_by_key(fill_constant(log, {"click_cnt": 0}), "house_id", "click_cnt")
+    listed = read_table(spark, data_dir, "listings").select("house_id")
+    clicks = fill_constant(join_full_outer(counts, listed, "house_id"), {"n": 0, "total": 0})
 
-    clicks = count_by_key(fill_constant(joined, {"click_cnt": 0}), "house_id", "click_cnt")
     r = cells(read_table(spark, data_dir, "rating_lines")).select(
         cell_text("_cells", 0).alias("house_id"), cell_number("_cells", 2).alias("a"))
     ratings = count_by_key(r, "house_id", "a", total_type="double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.cells import WHITESPACE, cell, cell_number, cell_text, number
 from featloom.functions.formula import formula, sigmoid
-from featloom.functions.json import is_json_object, json_fields, leaf, to_count
+from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_whole
 from featloom.operators.aggregate import count_values, product_by_key
 from featloom.operators.fill import fill_blank_cells
 from featloom.operators.joins import join_full_outer, join_variables
@@ -194,7 +194,7 @@ def join_listing_showings(spark: SparkSession, data_dir: str) -> DataFrame:
     (key inside the JSON)."""
     c = cells(listing_lines(spark, data_dir))
     left = c.select(cell_text("_cells", 0).alias("house_id"), cell_number("_cells", 2).alias("a"))
-    s = showings(showing_lines(spark, data_dir))
+    s = showings(showing_lines(spark, data_dir), read_total=to_whole)
     right = s.select(F.col("house_code").alias("house_id"), F.col("total_showing_cnt").alias("showings"))
     return join_full_outer(left, right, "house_id").select("house_id", "a", "showings")
 
@@ -284,11 +284,6 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def text_lines_job(spark: SparkSession, path: str) -> DataFrame:
-    """A text export read back from files, one row per line."""
-    return read_lines(spark, path)
-
-
 def line_counts_job(spark: SparkSession, path: str) -> DataFrame:
     """Occurrences of each distinct line of a text export read from files.
 

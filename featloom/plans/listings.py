@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.functions.cells import cell_number, cell_text, nan_to_null
+from featloom.functions.cells import cell_number, cell_text, nan_to_null, number
 from featloom.functions.formula import formula, ratio
+from featloom.functions.json import to_whole
 from featloom.operators.aggregate import column_statistics, count_tokens
 from featloom.operators.encode import value_weight
 from featloom.operators.fill import FieldRule, fill_mean, fill_median, fill_median_approx, pretreat
@@ -150,7 +151,7 @@ def joined_house_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner join of price (listings), showings (showing lines) and follows
     (snapshot) on the house key."""
     price = listings(spark, data_dir).select("house_id", F.col("total_price").alias("price"))
-    s = showings(read_table(spark, data_dir, "showing_lines"))
+    s = showings(read_table(spark, data_dir, "showing_lines"), read_total=to_whole)
     shows = s.where(F.col("house_code").isNotNull()).select(
         F.col("house_code").alias("house_id"), F.col("total_showing_cnt").alias("showings")
     )
@@ -179,7 +180,7 @@ def multi_store_score(ratings: DataFrame, showing: DataFrame, listing_areas: Dat
     a = c.select(cell_text("_cells", 0).alias("house_id"),
                  F.coalesce(cell_number("_cells", 2), F.lit(1.0)).alias("a"))
     a = a.where(F.col("house_id").isNotNull() & (F.col("a") <= 5.0))
-    s = showings(showing)
+    s = showings(showing, read_total=number)
     x = s.where(F.col("house_code").isNotNull()).select(
         F.col("house_code").alias("house_id"), F.col("total_showing_cnt").cast("double").alias("x"))
     b = kv_stat_numbers(kv, {"follow_cnt": "b"})

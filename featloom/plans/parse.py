@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import WHITESPACE, number, split_cells
-from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count, to_int_strict
+from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count, to_int_strict, to_whole
 from featloom.operators.select import composite_key
 
-# Paths read from an event-log payload: click and exposure counts are read as
-# text so that a JSON number and a string holding a whole number both count.
-EVENT_PATHS = {
-    "house.house_id": "string",
-    "house.click": "string",
-    "house.exposure": "string",
-    "fq": "string",
-    "docs": "array<string>",
-}
-
 # Paths of a user snapshot's search_log.
 USER_PATHS = {
     "user.uid": "string",
@@ -34,9 +26,6 @@ SHOWING_PATHS = {
     "dt": "string",
 }
 
-# Paths of the JSON cell of listing_lines.
-LISTING_CELL_PATHS = {"house.houseid": "string", "house.age": "int", "house.name": "string"}
-
 
 def cells(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), pattern: str = WHITESPACE) -> DataFrame:
     """Add ``_cells``: the line split at every single match of ``pattern``
@@ -54,7 +43,7 @@ def event_counts(events: DataFrame, *keep: str) -> DataFrame:
     return events.select(*keep, "log_type", value.alias("value"))
 
 
-def user_fields(snapshots: DataFrame, *keep: str) -> DataFrame:
+def user_fields(snapshots: DataFrame, *keep: str, read_age: Callable = to_int_strict) -> DataFrame:
     """Snapshot rows with uid, city_code, age (int or null), edu (raw text)
     and user_key = uid_citycode (null when either part is missing)."""
     parsed = snapshots.select(*keep, json_fields("search_log", USER_PATHS).alias("_j"))
@@ -64,7 +53,7 @@ def user_fields(snapshots: DataFrame, *keep: str) -> DataFrame:
         *keep,
         uid.alias("uid"),
         city.alias("city_code"),
-        to_int_strict(leaf("_j", "user.age")).alias("age"),
+        read_age(leaf("_j", "user.age")).try_cast("int").alias("age"),
         leaf("_j", "user.edu").alias("edu"),
         composite_key([uid, city]).alias("user_key"),
     )
@@ -75,9 +64,11 @@ def clean_edu(edu: Column) -> Column:
     return F.nullif(F.lower(F.trim(edu)), F.lit(""))
 
 
-def showings(lines: DataFrame, line_col: str = "line", flag_malformed: bool = False) -> DataFrame:
+def showings(lines: DataFrame, line_col: str = "line", flag_malformed: bool = False,
+             read_total: Callable = to_count) -> DataFrame:
     """showing_lines as (house_code, total_showing_cnt, dt), plus
-    ``malformed`` with ``flag_malformed``.
+    ``malformed`` with ``flag_malformed``.  ``read_total`` turns the text of
+    the total into a number.
 
     A malformed line already parses to nulls; the flag needs a second,
     validating parse, so it is only computed when asked for.
@@ -86,7 +77,7 @@ def showings(lines: DataFrame, line_col: str = "line", flag_malformed: bool = Fa
                           (is_json_object(line_col) if flag_malformed else F.lit(True)).alias("_ok"))
     cols = [
         F.when(F.col("_ok"), leaf("_j", "house.house_code")).alias("house_code"),
-        F.when(F.col("_ok"), to_count(leaf("_j", "house.total_showing_cnt"))).alias("total_showing_cnt"),
+        F.when(F.col("_ok"), read_total(leaf("_j", "house.total_showing_cnt"))).alias("total_showing_cnt"),
         F.when(F.col("_ok"), leaf("_j", "dt")).alias("dt"),
     ]
     if flag_malformed:
@@ -99,7 +90,7 @@ def kv_stat(kv: DataFrame, entry: str, name: str) -> DataFrame:
     stat = kv.where((F.col("type") == "map") & F.col("key").startswith("house:") & F.col("key").endswith(":stat"))
     house = F.regexp_extract("key", r"^house:(.*):stat$", 1)
     value = F.try_element_at(F.col("entries"), F.lit(entry))
-    return stat.select(house.alias("house_id"), to_count(value).alias(name))
+    return stat.select(house.alias("house_id"), to_whole(value).alias(name))
 
 
 def kv_stat_numbers(kv: DataFrame, entries: dict[str, str]) -> DataFrame:

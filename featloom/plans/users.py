@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.formula import formula, ratio
-from featloom.functions.json import json_fields, leaf
+from featloom.functions.json import json_fields, leaf, to_whole
 from featloom.operators.encode import index_vocabulary, value_set
 from featloom.operators.select import composite_key
 from featloom.plans.daily import CTR_FORMULA
 from featloom.plans.parse import USER_PATHS, clean_edu, user_fields
 from featloom.session import fresh_dir, read_table
-from featloom.sinks.tables import replace_partitions
+from featloom.sinks.tables import replace_partition
 
 FEATURE_COLUMNS = ["uid", "house_id", "click_cnt", "expose_cnt", "age_set", "edu_set", "price",
                    "price_weight", "uid_index", "uid_size", "ctr", "pt"]
@@ -74,7 +74,7 @@ def user_house_features(spark: SparkSession, data_dir: str, day: str) -> DataFra
         composite_key([F.col("uid"), F.col("city_code")]).alias("uid"),
         "house_id", "click_cnt", "expose_cnt", "pt",
     )
-    snaps = user_fields(snapshots(spark, data_dir).where(F.col("pt") == day))
+    snaps = user_fields(snapshots(spark, data_dir).where(F.col("pt") == day), read_age=to_whole)
     snaps = snaps.where(F.col("user_key").isNotNull())
     sets = snaps.groupBy(F.col("user_key").alias("uid")).agg(
         F.sort_array(F.collect_set("age")).alias("age_set"),
@@ -99,7 +99,7 @@ def user_house_features(spark: SparkSession, data_dir: str, day: str) -> DataFra
 def refresh_feature_day(spark: SparkSession, data_dir: str, day: str, table: str, path: str) -> DataFrame:
     """Rebuild one day of the pt-partitioned feature table, replacing only
     that day's partition; returns that day's rows as stored."""
-    replace_partitions(user_house_features(spark, data_dir, day), table, path, ["pt"])
+    replace_partition(user_house_features(spark, data_dir, day), table, path, {"pt": day})
     return spark.table(table).where(F.col("pt") == day).select(*FEATURE_COLUMNS)
 
 

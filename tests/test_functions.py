@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.cells import cell_number, cell_text, split_cells
 from featloom.functions.formula import formula, sigmoid, variables
-from featloom.functions.json import is_json_object, json_fields, leaf, to_count
+from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_whole
 
 
 def test_single_delimiters_keep_blank_and_trailing_cells(spark):
@@ -90,3 +90,12 @@ def test_counts_accept_every_notation_of_a_whole_number(spark):
     df = spark.createDataFrame([(i, f'{{"house":{{"click":{t}}}}}') for i, t in enumerate(texts)], "i int, data string")
     got = [r[0] for r in df.orderBy("i").select(count_at("data", "house.click")).collect()]
     assert got == [2, 2, 10, 2, None, None, None, None]
+
+
+def test_numbers_in_any_notation_and_strict_objects(spark):
+    texts = ["2", "2.0", "2e0", " 2 ", "9007199254740993", "x", "NaN", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(to_whole("t")).collect()] == [2, 2, 2, 2, 9007199254740993, None, None, None]
+    texts = ['{"a":1}', ' {"a":[]} ', '{"a":1} x', '{"a":1},{}', "{'a':1}", '{"a":', "[1]", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(is_json_object("t")).collect()] == [True, True, *[False] * 6]

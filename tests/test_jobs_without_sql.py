@@ -9,7 +9,7 @@ import re
 import duckdb
 import pytest
 
-from featloom.plans import daily, events, lines, listings, users
+from featloom.plans import chain, daily, events, lines, listings, users
 from tests.conftest import data_dirs, duck, rows_of
 
 
@@ -202,3 +202,15 @@ def test_delimited_listing_files_refuse_an_existing_target(spark, folder, scratc
     with pytest.raises(Exception):
         listings.write_listing_attributes(spark, folder, path)
     assert listings.write_listing_attributes(spark, folder, path, mode="append").count() == 2 * first.count()
+
+
+def test_step_chain_counts_log_rows_and_unmatched_listings(spark, tmp_path):
+    # Rows made up for the test: h1 has two log rows, h2 only a listing, h3 only a log row.
+    data = f"file://{tmp_path}"
+    spark.createDataFrame([("h1", 3), ("h1", None), ("h3", 5), (None, 1)], "house_id string, click_cnt long").write.parquet(f"{data}/user_house_daily.parquet")
+    spark.createDataFrame([("h1",), ("h2",)], "house_id string").write.parquet(f"{data}/listings.parquet")
+    spark.createDataFrame([("h1 x 0.5",), ("h1 x 1",), ("h2 x ",)], "line string").write.parquet(f"{data}/rating_lines.parquet")
+    rows = chain.join_count_union(spark, data, f"{data}/out").collect()
+    assert sorted((r.source, r.house_id, r.n, r.total, r.value) for r in rows if r.house_id != "h2") == [
+        ("clicks", "h1", 2, 3.0, 1.5), ("clicks", "h3", 1, 5.0, 5.0), ("ratings", "h1", 2, 1.5, 0.75)]
+    assert [(r.n, r.total, r.value) for r in rows if r.house_id == "h2" and r.source == "clicks"] == [(0, 0.0, None)]

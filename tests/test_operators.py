@@ -190,3 +190,9 @@ def test_declared_types_and_literal_lookups(spark):
     assert [tuple(r) for r in out] == [("k1", dt.date(2024, 3, 1), 7, True, None), ("k2", None, None, None, None)]
     df = spark.createDataFrame([(3,), (4,), (3,), (None,)], "key int")
     assert sorted(r.key for r in lookup_values(df, "key", [3, 5]).collect()) == [3, 3]
+
+
+def test_declared_whole_and_decimal_numbers_are_exact(spark):
+    lines = spark.createDataFrame([("9007199254740993 3.7 12345678901234567.89",)], "line string")
+    row = cast_cells(lines, {"a": (0, "bigint"), "b": (1, "int"), "c": (2, "decimal(20,2)")}).first()
+    assert (row.a, row.b, str(row.c)) == (9007199254740993, None, "12345678901234567.89")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featloom.functions.cells import cell_number, cell_text
 from featloom.sinks.files import write_delimited
 from featloom.sinks.kv import to_kv
-from featloom.sinks.tables import merge_by_key, replace_partitions, save_table
+from featloom.sinks.tables import merge_by_key, replace_partition, save_table
 from featloom.sinks.tap import tap
 from featloom.sources.text import read_lines
 from tests.conftest import rows_of
@@ -61,16 +61,19 @@ def test_partitioned_table_round_trip_overwrite_and_append(spark, scratch):
     assert spark.table(name).count() == 6
 
 
-def test_replace_partitions_leaves_other_days(spark, scratch):
+def test_replacing_a_partition_leaves_other_days(spark, scratch):
     name = f"p_{uuid.uuid4().hex[:8]}"
     path = f"{scratch}/{name}"
     def day(d, v):
         return spark.createDataFrame([(v, d)], "v int, pt string")
 
-    replace_partitions(day("1", 1), name, path, ["pt"])
-    replace_partitions(day("2", 2), name, path, ["pt"])
-    replace_partitions(day("1", 3), name, path, ["pt"])
+    day("1", 0).drop("pt").write.parquet(f"{path}/pt=1")  # what a first run stopped midway left
+    replace_partition(day("1", 1), name, path, {"pt": "1"})
+    replace_partition(day("2", 2), name, path, {"pt": "2"})
+    replace_partition(day("1", 3), name, path, {"pt": "1"})
     assert sorted((r.v, r.pt) for r in spark.table(name).collect()) == [(2, "2"), (3, "1")]
+    replace_partition(day("1", 3).limit(0), name, path, {"pt": "1"})
+    assert [(r.v, r.pt) for r in spark.table(name).collect()] == [(2, "2")]
 
 
 def test_merge_by_key_updates_and_inserts(spark, scratch):
