@@ -26,7 +26,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest doc_id."""
+    """Keep one document of each near-duplicate group."""
     return simhash.drop_near_copies(docs, words=3, distance=3)
 
 

@@ -29,15 +29,6 @@ def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     return docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
 
 
-def keep_listed(docs: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose key is in ``listed``.
-
-    Null keys match each other.
-    """
-    other = listed.select(F.col(key).alias("__listed"))
-    return docs.join(other, docs[key].eqNullSafe(other["__listed"]), "left_semi")
-
-
 def slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows of about ``size`` bytes, one row at least.
 

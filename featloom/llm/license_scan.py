@@ -63,41 +63,46 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``n_base`` counts the places of PHRASES, first_word and last_word are the
     smallest and largest of their starts.  ``labels`` adds those of NOTICES
     found nearly whole; ``score`` is the best share of any phrase that was
-    found.  A null text has no words.
+    found.  A null text has no words.  Rows that share a doc_id, or have none,
+    are judged each on its own.
     """
+    row = ["doc_id", "text_hash"]
     found = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase), BETWEEN), "")
     # The empty word at the end meets the row without a phrase and so carries every document through the join.
-    words = docs.select("doc_id", F.concat(found, F.array(F.lit(""))).alias("words"))
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.concat(found, F.array(F.lit(""))).alias("words"))
     following = F.slice("words", F.lit(2), F.size("words"))
-    places = (words.select("doc_id", (F.size("words") - 1).alias("n_words"), F.posexplode(F.arrays_zip(
+    places = (words.select(*row, (F.size("words") - 1).alias("n_words"), F.posexplode(F.arrays_zip(
         F.col("words").alias("word"), following.alias("next"))).alias("at", "both"))
-        .select("doc_id", "n_words", "at", F.col("both.word").alias("word"), F.col("both.next").alias("next"))
+        .select(*row, "n_words", "at", F.col("both.word").alias("word"), F.col("both.next").alias("next"))
         .withColumn("pair", F.xxhash64("word", "next")))
     votes = (places.join(F.broadcast(_pairs(docs.sparkSession)), "pair")
              .where((F.col("word") == F.col("first")) & F.col("next").eqNullSafe(F.col("second")))
-             .select("doc_id", "phrase", "exact", "n_pairs", "place", (F.col("at") - F.col("place")).alias("diagonal"), "n_words"))
-    diagonals = votes.groupBy("doc_id", "phrase", "exact", "n_pairs", "diagonal").agg(
-        F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"), F.max("n_words").alias("n_words"))
+             .select(*row, "phrase", "exact", "n_pairs", "place", (F.col("at") - F.col("place")).alias("diagonal"), "n_words"))
+    diagonals = votes.groupBy(*row, "phrase", "exact", "n_pairs", "diagonal").agg(
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("found"), F.max("n_words").alias("n_words"), F.count(F.lit(1)).alias("votes"))
 
-    order = Window.partitionBy("doc_id").orderBy("phrase", "diagonal")
+    order = Window.partitionBy(*row).orderBy("phrase", "diagonal")
     apart = (F.col("exact") | ~F.lag("phrase").over(order).eqNullSafe(F.col("phrase"))
              | (F.col("diagonal") - F.lag("diagonal").over(order) > GAP))
     spans = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("doc_id", "span").agg(
+             .groupBy(*row, "span").agg(
                  F.first("phrase").alias("phrase"), F.first("exact").alias("exact"), F.min("diagonal").alias("start"),
-                 F.max("diagonal").alias("end"), F.max("n_words").alias("n_words"),
+                 F.max("diagonal").alias("end"), F.max("n_words").alias("n_words"), F.max("votes").alias("votes"),
                  (F.bit_count(F.bit_or("found")) / F.first("n_pairs")).alias("covered")))
 
     labels = F.create_map(*[F.lit(x) for item in (PHRASES | NOTICES).items() for x in item])
     whole = F.col("exact") & (F.col("covered") == 1)
     notice = ~F.col("exact") & (F.col("covered") >= COVERED) & (F.col("end") - F.col("start") <= 2 * GAP)
     label = F.element_at(labels, F.col("phrase"))
-    return spans.groupBy("doc_id").agg(
+    judged = spans.groupBy(*row).agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.count(F.when(whole & F.col("phrase").isNotNull(), 1)).alias("n_base"),
         F.min(F.when(whole, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(whole, F.col("start"))).cast("long").alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(whole, label))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set(F.when(whole | notice, label))), ",").alias("labels"),
-        F.coalesce(F.max(F.when(F.col("phrase").isNotNull(), F.col("covered"))), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max(F.when(F.col("phrase").isNotNull(), F.col("covered"))), F.lit(0.0)).alias("score"),
+        F.max(F.when(F.col("phrase").isNull(), F.col("votes"))).cast("int").alias("rows"))
+    # Every row's end has one vote, so the votes for it tell how many equal rows there are.
+    return judged.withColumn("rows", F.explode(F.array_repeat(F.lit(1), F.col("rows")))).drop("text_hash", "rows")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from featloom.llm.components import components
-from featloom.llm.frames import keep_listed, saved, slices, texts
+from featloom.llm.frames import saved, slices, texts
 
 SEED = 42
 
@@ -144,6 +144,13 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its group, with all their columns."""
-    return keep_listed(docs, near_duplicates(docs, words, distance).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """One row of each near-duplicate group, with all its columns.
+
+    A row is known by the hash of its doc_id and text, as ids may be shared or
+    missing, and the smallest hash of a group stays.  Rows equal in both stay
+    or go together.
+    """
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), words, distance)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return docs.join(kept, row == F.col("__row"), "left_semi")

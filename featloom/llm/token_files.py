@@ -72,7 +72,8 @@ def _wide(stored: bytes) -> bytes:
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id`` and write a new store at ``path``.
 
-    A null text is empty and gives the end id alone.
+    A null text is empty and gives the end id alone.  A row without doc_id has
+    no place in the order and is left out.
     """
     spark, docs = docs.sparkSession, texts(docs)
     dictionary = train_dictionary(_sample(docs, tokenizer))

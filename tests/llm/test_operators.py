@@ -152,6 +152,12 @@ def test_license_places_match_a_plain_search(spark):
     assert (got[2].base_labels, got[4].base_labels, got[5].labels) == ("reserved", "", "apache")
 
 
+def test_license_scan_judges_rows_with_shared_ids_on_their_own(spark):
+    rows = [(1, "cc by"), (1, "one two three"), (2, "cc by cc by"), (2, "cc by cc by"), (None, None), (None, None)]
+    got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_base) for r in got) == [(0, 0, 0), (0, 0, 0), (1, 2, 1), (1, 3, 0), (2, 4, 2), (2, 4, 2)]
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)).astype(np.float32)
@@ -212,6 +218,12 @@ def test_near_duplicates_of_odd_texts(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_near_group_stays_where_ids_are_shared(spark):
+    rows = [(None, "a b c d"), (None, "A b c d"), (7, "a B c d"), (7, "quite another text"), (8, "Quite another text"), (9, "third one here too")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in kept) == ["a b c d", "quite another text", "third one here too"]
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>T</title></head><body class="has-menu"><nav><a href="/">Home</a></nav><div class="ad">Buy!</div>'
             '<div class="post-{0}"><h1>Head &amp; line</h1><p><b>First<br>part<p>Second\n  part {0}.<script>"</p>"</script></div>'
