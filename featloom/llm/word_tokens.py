@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from featloom.llm.frames import slices, texts
 
 WORDS_AT_ONCE = 12 << 20  # bytes of text whose distinct words are looked up together
+PIECES_AT_ONCE = 4 << 20   # the same where the ids are also cut into pieces, which takes more memory
 
 # Python splits words at these control characters; the vocabulary does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -144,7 +145,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, longest: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_all = word_encoder(tokenizer).encode_all
-        for batch in slices(batches, WORDS_AT_ONCE):
+        for batch in slices(batches, PIECES_AT_ONCE):
             rows = []
             for doc_id, content in zip(batch.column(0).to_pylist(), encode_all(batch.column(1))):
                 ids = bytes(content) + end
