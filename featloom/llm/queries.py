@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featloom.llm import (byte_tokens, exact_dedup, language_id, license_scan, neighbours, packing, page_text, simhash,
                           token_files, url_filter, word_tokens)
+from featloom.llm.frames import saved
 from featloom.session import fresh_dir, read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -22,7 +23,9 @@ URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/
 def packed(docs: DataFrame) -> DataFrame:
     """Documents tokenised, ended by id 1 and packed into sequences of SEQUENCE tokens."""
     pieces = word_tokens.token_pieces(docs, word_tokens.tokenizer_file(WORD_VOCABULARY), end_id=1, longest=SEQUENCE)
-    return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), SEQUENCE)
+    # Saved first, so that no task runs the token encoder and the packing in two Python processes at once.
+    pieces = saved(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), "pieces")
+    return packing.pack(pieces, SEQUENCE)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from featloom.llm.frames import slices, texts
 
 WORDS_AT_ONCE = 12 << 20  # bytes of text whose distinct words are looked up together
-PIECES_AT_ONCE = 4 << 20   # the same where the ids are also cut into pieces, which takes more memory
+PIECES_AT_ONCE = 4 << 20  # the same where the ids are also cut into pieces, which takes more memory
 
 # Python splits words at these control characters; the vocabulary does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
