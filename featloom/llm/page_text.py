@@ -1,10 +1,9 @@
 """Main text of web pages, from the container that a host's pages agree on.
 
-Every page finds the innermost container that holds nearly all of its text
-outside menus, adverts and the like, and votes for its path: tags and classes
-with numbers generalised.  The path with most votes wins for the host, and all
-pages of the host are extracted from it.  A page without that container is
-extracted from its own.
+Every page finds the innermost container that holds all of its text outside
+menus, adverts and the like, and votes for its path: tags and classes with
+numbers generalised.  The path with most votes wins for the host.  A page is
+extracted from it where it holds all that text, and else from its own.
 """
 
 from __future__ import annotations
@@ -34,7 +33,6 @@ _TAG = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*>", re.S | re.I)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPLITS = 32  # groups that the pages of each host are dealt to
-WHOLE = 0.8  # share of a page's text that its container must hold
 
 
 def blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[str, int]]]:
@@ -97,14 +95,14 @@ def blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[str, int]]]:
 
 
 def own_path(html: str) -> str | None:
-    """Path of the innermost container that holds WHOLE of a page's text; null for a page without text."""
+    """Path of the innermost container that holds all of a page's text; null for a page without text."""
     found, containers = blocks(html)
     held = [0] * len(containers)
     for container, text in found:
         held[container] += len(text)
     for i in range(len(containers) - 1, 0, -1):  # inner containers follow those around them
         held[containers[i][1]] += held[i]
-    return next((containers[i][0] for i in range(len(held) - 1, -1, -1) if held[i] and held[i] >= WHOLE * held[0]), None)
+    return next((containers[i][0] for i in range(len(held) - 1, -1, -1) if held[i] and held[i] == held[0]), None)
 
 
 def text_below(html: str, path: str) -> str:
@@ -134,10 +132,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         for batch in slices(batches):
             texts = []
             for html, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                text = text_below(html, path) if path is not None else ""
-                if not text and (own := own_path(html)) is not None:
-                    text = text_below(html, own)
-                texts.append(text)
+                own = own_path(html)
+                whole = text_below(html, own) if own is not None else ""
+                agreed = text_below(html, path) if path is not None else ""
+                texts.append(agreed if len(agreed) >= len(whole) else whole)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path is not null")

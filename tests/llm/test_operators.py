@@ -233,6 +233,14 @@ def test_main_text_of_pages(spark):
     assert got == [*(f"Head & line First part Second part {i}." for i in range(3)), "", "plain <text", ""]
 
 
+def test_text_beside_the_largest_container_is_kept(spark):
+    page = "<body><article><h1>Title</h1><p>Lead.</p><div class='body'>{}</div></article></body>"
+    other = "<body><div class='text'>All of the story.</div><article><div class='body'>A box.</div></article></body>"
+    rows = [(i, "http://a.org/x", page.format("Long text. " * 50)) for i in range(3)] + [(3, "http://a.org/y", other)]
+    got = [r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    assert got == ["Title Lead. " + " ".join(["Long text."] * 50)] * 3 + ["All of the story. A box."]
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rng = random.Random(1)
     words = {"en": "the and of that with this from house".split(), "de": "der und nicht mit das ein haus für".split()}
