@@ -2,14 +2,19 @@
 
 Every page finds the innermost container that holds all of its text outside
 menus, adverts and the like, and votes for its path: tags and classes with
-numbers generalised.  The path with most votes wins for the host.  A page is
-extracted from it where it holds all that text, and else from its own.
+numbers generalised.  The path with most votes wins for the host.
+
+Names such as ``sidebar`` mark other parts, but layouts carry them too.  So a
+part with such a name is kept where it holds a main or article element, where a
+page without these has most of its text in it, or where the host's path leads
+through it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -22,11 +27,11 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbo
 BLOCKS = CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre", "blockquote",
                        "figure", "figcaption", "th", "thead", "tfoot", "hr", "br", "address", "details", "summary", "header", "hgroup"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param"}
-# Parts of a page that are never its main text, by tag and by the words of their class, id or role.
+# Parts of a page that are not its main text, by tag and by the words of their class, id or role.
 OTHER_TAGS = {"nav", "footer", "aside", "form", "button", "select", "noscript", "template", "iframe", "svg", "object", "dialog", "menu", "head"}
 OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|comments?|replies|disqus|menu|nav|navbar|"
-    r"navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|newsletter|subscribe|popup|modal|widget|toolbar)(?:$|[\s_-])")
+    r"(?:^|[\s_-])(?P<state>(?:has|no|with|without)[_-](?:(?:left|right)[_-])?)?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|comments?|replies|disqus|menu|nav|navbar|"
+    r"navigation|breadcrumbs?|footer|masthead|share|sharing|social|related|recommended|newsletter|subscribe|popup|modal|widget|toolbar)(?=$|[\s_-])")
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|xmp)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -35,24 +40,41 @@ _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 SPLITS = 32  # groups that the pages of each host are dealt to
 
 
-def blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[str, int]]]:
-    """The text blocks of a page outside of OTHER parts, and its containers.
+@dataclass
+class Part:
+    """A part of a page whose name says that it is not main text; the first one is the page itself."""
+
+    around: int
+    path: str
+    has_main: bool = False
+    size: int = 0
+
+
+def named_other(names: Iterable[str]) -> bool:
+    """Whether a class, id or role names another part, and not only a state such as ``has-sidebar``."""
+    return any(not found["state"] for name in names for found in OTHER_NAMES.finditer(name.lower()))
+
+
+def blocks(html: str, agreed: str | None = None) -> tuple[list[tuple[int, str]], list[tuple[str, int]]]:
+    """The text blocks of a page outside of other parts, and its containers.
 
     A block is (container, text); a container is (path, the container around it).
+    ``agreed`` is the path that the pages of the host voted for.
     """
-    found: list[tuple[int, str]] = []
+    found: list[tuple[int, int, str]] = []  # part, container, text
     containers = [("", -1)]
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, whether it is another part
+    parts = [Part(-1, "")]
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, container, part; -1 is a part that its tag rules out
     text: list[str] = []
     at = 0
 
     def end_block() -> None:
         if text and (whole := " ".join(unescape("".join(text)).split())):
-            found.append((stack[-1][1], whole))
+            found.append((stack[-1][2], stack[-1][1], whole))
         text.clear()
 
     for tag in _TAG.finditer(html):
-        if not stack[-1][2] and tag.start() > at:
+        if stack[-1][2] >= 0 and tag.start() > at:
             text.append(html[at:tag.start()])
         at = tag.end()
         if not tag["name"]:
@@ -63,6 +85,8 @@ def blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[str, int]]]:
         if tag["close"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == name:
+                    if stack[i][2] != stack[i - 1][2]:
+                        end_block()
                     del stack[i:]
                     break
                 if stack[i][0] in CONTAINERS and name not in CONTAINERS and name not in OTHER_TAGS:
@@ -77,21 +101,37 @@ def blocks(html: str) -> tuple[list[tuple[int, str]], list[tuple[str, int]]]:
                 if stack[i][0] == "p":
                     del stack[i:]
                     break
-        _, around, other = stack[-1]
+        _, around, part = stack[-1]
         path = containers[around][0]
         named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(tag["rest"])} if "=" in tag["rest"] else {}
-        if name not in ("html", "body", "main", "article"):
-            other = (other or name in OTHER_TAGS or name == "header" and "article" not in path
-                     or any(OTHER_NAMES.search(v.lower()) for v in named.values()))
-        if name in CONTAINERS and not other:
-            kind = "".join(f".{re.sub(r'[0-9]+', '#', c)}" for c in named.get("class", "").lower().split())
+        kind = "".join(f".{re.sub(r'[0-9]+', '#', c)}" for c in named.get("class", "").lower().split()) if name in CONTAINERS else ""
+        if part >= 0 and name in ("main", "article"):
+            parts[part].has_main |= not part or not named_other(named.values())  # comments may be articles, too
+        elif part >= 0 and name not in ("html", "body"):
+            if name in OTHER_TAGS or name == "header" and "article" not in path:
+                part = -1
+            elif named_other(named.values()):
+                end_block()
+                parts.append(Part(part, f"{path}/{name}{kind}"))
+                part = len(parts) - 1
+        if name in CONTAINERS and part >= 0:
             containers.append((f"{path}/{name}{kind}", around))
             around = len(containers) - 1
-        stack.append((name, around, other))
-    if not stack[-1][2]:
+        stack.append((name, around, part))
+    if stack[-1][2] >= 0:
         text.append(html[at:])
     end_block()
-    return found, containers
+
+    for part, _, whole in found:
+        parts[part].size += len(whole)
+    for part in parts[:0:-1]:  # inner parts follow those around them
+        parts[part.around].size += part.size
+        parts[part.around].has_main |= part.has_main
+    page, kept = parts[0], [True]
+    for part in parts[1:]:
+        main = part.has_main or not page.has_main and 2 * part.size > page.size or f"{agreed or ''}/".startswith(f"{part.path}/")
+        kept.append(kept[part.around] and main)
+    return [(container, whole) for part, container, whole in found if kept[part]], containers
 
 
 def own_path(html: str) -> str | None:
@@ -105,15 +145,6 @@ def own_path(html: str) -> str | None:
     return next((containers[i][0] for i in range(len(held) - 1, -1, -1) if held[i] and held[i] == held[0]), None)
 
 
-def text_below(html: str, path: str) -> str:
-    """The text of all containers with this path, in page order."""
-    found, containers = blocks(html)
-    inside = []
-    for name, around in containers:
-        inside.append(name == path or around >= 0 and inside[around])
-    return " ".join(text for container, text in found if inside[container])
-
-
 def extract_pages(pages: DataFrame) -> DataFrame:
     """page_id, url and text, the main text of every page; empty where there is none.
 
@@ -130,12 +161,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = []
-            for html, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                own = own_path(html)
-                whole = text_below(html, own) if own is not None else ""
-                agreed = text_below(html, path) if path is not None else ""
-                texts.append(agreed if len(agreed) >= len(whole) else whole)
+            texts = [" ".join(text for _, text in blocks(html, path)[0])
+                     for html, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string").where("path is not null")

@@ -241,6 +241,25 @@ def test_text_beside_the_largest_container_is_kept(spark):
     assert got == ["Title Lead. " + " ".join(["Long text."] * 50)] * 3 + ["All of the story. A box."]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout has-sidebar'><div class='sidebar'>Links</div><article>Story.</article></div>", "Story."),
+    ("<div class='content no-sidebar menu'>Menu</div><div class='content no-sidebar'>Story.</div><div class='text'>More of it.</div>", "Story. More of it."),
+    ("<div id='social-layout'><main>Story.</main></div>", "Story."),
+    ("<div class='widget'>A story without an article.</div><p>End.</p>", "A story without an article. End."),
+    ("<article>Story.</article><div class='comments'><article class='comment'>A much longer comment.</article></div>", "Story."),
+    ("One <span class='share'>Share</span> story in <b>a line</b>.", "One story in a line."),
+])
+def test_layouts_named_like_other_parts_are_kept(page, text):
+    assert " ".join(t for _, t in page_text.blocks(page)[0]) == text
+
+
+def test_a_short_page_keeps_the_part_its_host_agrees_on(spark):
+    rows = [(i, "http://a.org/x", f"<div class='widget'>{'Story. ' * n}</div><aside>Links</aside>{end}") for i, (n, end) in
+            enumerate([(9, ""), (9, ""), (1, "<p>A longer end.</p>")])]
+    got = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert got[2].text == "Story. A longer end."
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rng = random.Random(1)
     words = {"en": "the and of that with this from house".split(), "de": "der und nicht mit das ein haus für".split()}
