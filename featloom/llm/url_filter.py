@@ -1,8 +1,8 @@
 """URL filter: fixed rules first, then a classifier on the words of host and path.
 
 Host names often run words together.  They are split at the most likely word
-borders by a unigram model, and a multinomial naive Bayes classifier scores
-the words found.
+borders by a unigram model counted from texts, and a multinomial naive Bayes
+classifier scores the words found.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -19,6 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featloom.llm.frames import saved
+
+RAREST = 1e-6   # share of all words that a word must have to be in the vocabulary, which so holds a million words at most
+LONGEST = 30    # letters of the longest word there
+UNCOUNTED = 1e-5  # least share of the words in the names below, whatever the texts hold; an unknown word has a tenth of it for every letter
+
 # Made-up names of sites to block and to allow that the classifier learns from.
 BLOCKED_NAMES = (
     "free casino bets online", "best poker slots bonus", "live betting jackpot casino", "win cash lottery bets",
@@ -45,16 +51,16 @@ class UrlModel:
     frequency: dict[str, float]
     odds: dict[str, float]
     prior: float
-    unseen: float
     longest: int
 
     def split(self, name: str) -> list[str]:
         """The most likely words of a name without separators (Viterbi over all borders)."""
+        unseen, letter = math.log(UNCOUNTED), math.log(10)
         best = [(0.0, 0)] + [(-math.inf, 0)] * len(name)
         for end in range(1, len(name) + 1):
             for start in range(max(0, end - self.longest), end):
                 word = name[start:end]
-                score = best[start][0] + self.frequency.get(word, self.unseen - 2.3 * len(word))
+                score = best[start][0] + self.frequency.get(word, unseen - len(word) * letter)
                 if score > best[end][0]:
                     best[end] = (score, start)
         words, end = [], len(name)
@@ -71,20 +77,32 @@ class UrlModel:
         return self.prior + sum(self.odds.get(word, 0.0) for word in words) > 0
 
 
-def train(blocked: Iterable[str] = BLOCKED_NAMES, allowed: Iterable[str] = ALLOWED_NAMES) -> UrlModel:
-    """Learn from names whose words are separated by blanks."""
+def word_shares(texts: DataFrame) -> dict[str, float]:
+    """The share that each word of a to z has among all words of the column ``text``.
+
+    Single letters, words of more than LONGEST letters and words with a share
+    under RAREST are left out.
+    """
+    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.col("word").rlike(f"^[a-z]{{2,{LONGEST}}}$"))
+    counts = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    return {word: n / total for word, n in counts.where(F.col("n") >= RAREST * total).toPandas().itertuples(index=False)}
+
+
+def train(shares: Mapping[str, float], blocked: Iterable[str] = BLOCKED_NAMES, allowed: Iterable[str] = ALLOWED_NAMES) -> UrlModel:
+    """Learn to split names from the shares of words in texts, and to judge them from names whose words are separated by blanks."""
     blocked, allowed = list(blocked), list(allowed)
     bad, good = (Counter(w for name in names for w in name.split()) for names in (blocked, allowed))
     both = bad + good
-    total, size = both.total(), len(both)
 
     def log_share(counts: Counter, word: str) -> float:
-        return math.log((counts[word] + 1) / (counts.total() + size))
+        return math.log((counts[word] + 1) / (counts.total() + len(both)))
 
+    known = dict(shares) | {w: max(shares.get(w, 0), UNCOUNTED) for w in both}
     return UrlModel(
-        frequency={w: math.log(n / total) for w, n in both.items()},
+        frequency={w: math.log(share) for w, share in known.items()},
         odds={w: log_share(bad, w) - log_share(good, w) for w in both},
-        prior=math.log(len(blocked) / len(allowed)), unseen=-math.log(total), longest=max(map(len, both)))
+        prior=math.log(len(blocked) / len(allowed)), longest=max(LONGEST, *map(len, both)))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -108,17 +126,17 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlModel | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlModel) -> DataFrame:
     """page_id, host, path, rule and verdict (``allow`` or ``block``) of every URL.
 
     Where no rule fits the classifier decides; a URL without words, such as a
     null one, is allowed.
     """
-    model = model or train()
+    shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
     def classify(host: pd.Series, path: pd.Series) -> pd.Series:
-        blocks = lru_cache(100_000)(model.blocks)
+        blocks = lru_cache(100_000)(shared.value.blocks)
         return pd.Series(["block" if blocks(h, p) else "allow" for h, p in zip(host, path)], dtype=object)
 
     host, path = host_and_path(F.col("url"))

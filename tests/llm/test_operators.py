@@ -131,12 +131,22 @@ def test_url_rules_and_classifier(spark):
             "http://freecasinobets.org/win", "http://dailynews.org/archive", None, "no scheme", "http://notcom/en/"]
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = [tuple(r)[1:] for r in url_filter.judge_urls(frame, rules).orderBy("page_id").collect()]
+    got = [tuple(r)[1:] for r in url_filter.judge_urls(frame, rules, url_filter.train({})).orderBy("page_id").collect()]
     assert got[:4] == [("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("a.example.com", "/en/2", "example.com/en/", "block"),
                        ("b.com", "/de", "com/", "allow"), ("x.net", "/es/3", "net/es/", "block")]
     assert [g[3] for g in got[4:]] == ["allow", "block", "allow", "allow", "allow", "allow"]
     assert got[7][:3] == got[8][:3] == ("", "", None)
-    assert url_filter.train().split("cheappillsonline") == ["cheap", "pills", "online"]
+    assert url_filter.train({}).split("cheappillsonline") == ["cheap", "pills", "online"]
+
+
+def test_names_are_split_at_the_words_of_texts(spark, no_docs):
+    text = "The winter window of freedom, an olive tree and a green river. Win free live bets! " * 20
+    model = url_filter.train(url_filter.word_shares(spark.createDataFrame([(text,), (None,)], "text string")))
+    assert model.split("greenolivetree") == ["green", "olive", "tree"]
+    for name in ("winter", "window", "freedom", "olive"):
+        assert model.split(name) == url_filter.train(url_filter.word_shares(no_docs)).split(name) == [name]
+        assert not model.blocks(f"{name}.org", "/")
+    assert model.blocks("winfreebets.org", "/")
 
 
 def test_license_places_match_a_plain_search(spark):
