@@ -17,6 +17,8 @@ from featloom.session import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is in no language, because it is null or has no letter."""
     model = language_id.train(docs.where(~queries.held_out(F.col("doc_id"))))
+    if not model.languages:  # nothing is labelled, so the model can tell no language from none
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language(F.col("text"), model)["lang"] != language_id.UNKNOWN)
 
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from featloom.llm import (byte_tokens, exact_dedup, language_id, license_scan, neighbours, packing, page_text, simhash,
                           token_files, url_filter, word_tokens)
 
@@ -281,3 +282,9 @@ def test_languages_of_held_out_texts(spark, no_docs):
         assert row.guess.lang == row.lang and 0 <= row.guess.score <= 1
     unlearned = language_id.train(no_docs)
     assert {r[0].lang for r in frame.select(language_id.language(F.col("text"), unlearned)).collect()} == {"und"}
+
+
+def test_documents_without_any_labels_stay_in_the_pipeline(spark):
+    rows = [(1, "Some text."), (2, "été"), (3, None), (4, "12 !?"), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
