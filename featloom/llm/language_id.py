@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from featloom.llm.frames import slices
 from featloom.llm.word_tokens import Memo
 
-SAMPLE_ROWS = 2_000  # labelled documents the frequencies come from, about
+SAMPLE_ROWS = 500    # labelled documents of each language that the frequencies come from, about; all where there are fewer
 LEAST = 5            # times a word or n-gram must occur there
 LONGEST = 4          # letters of the longest n-grams
 UNKNOWN = "und"
@@ -92,14 +92,15 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Learn from the text and lang of about ``sample_rows`` rows, spread by the hash of doc_id.
+    """Learn from the text and lang of about ``sample_rows`` rows of each language, spread by their hash.
 
     Rows without a text or a lang are left out.  Without any rows the model
     knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    every = max(1, labelled.count() // sample_rows)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("lang", "text")
+    every = labelled.groupBy("lang").agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) / sample_rows)).alias("every"))
+    sample = (labelled.select("lang", "text", F.xxhash64("doc_id", "text").alias("hash")).join(F.broadcast(every), "lang")
+              .where(F.pmod("hash", "every") == 0).select("lang", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 8 << 20):

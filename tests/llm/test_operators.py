@@ -288,3 +288,12 @@ def test_documents_without_any_labels_stay_in_the_pipeline(spark):
     rows = [(1, "Some text."), (2, "été"), (3, None), (4, "12 !?"), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_rare_languages_are_learned_beside_large_ones(spark):
+    rng = random.Random(2)
+    words = {"en": "the and of that with this from house".split(), "fi": "ja on ei se että hän oli talo".split()}
+    rows = [(i, " ".join(rng.choices(words[lang], k=12)), lang) for i, lang in enumerate(["en"] * 3000 + ["fi"] * 4)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=20)
+    tests = spark.createDataFrame([("hän on talo", "fi"), ("this house and that", "en")], "text string, lang string")
+    assert all(r.lang == r.guess.lang for r in tests.select("lang", language_id.language(F.col("text"), model).alias("guess")).collect())
