@@ -4,7 +4,8 @@ Every pair of neighbouring words of a text is joined to the places where the
 pair stands in a phrase.  The difference of the two positions is a diagonal:
 all pairs of one occurrence of a phrase vote for the same one, and for
 neighbouring ones where words were added or left out.  Neighbouring diagonals
-are merged into a span, which is verified by how much of the phrase it covers.
+form a span, which is verified by how much of the phrase its best stretch of a
+few diagonals covers.
 
 The scan uses DataFrame functions only.
 """
@@ -39,7 +40,7 @@ NOTICES = {
 }
 
 GAP = 3          # words a diagonal may be shifted by and still belong to a span
-COVERED = 0.8    # share of a notice's word pairs that a span must hold
+COVERED = 0.8    # share of a notice's word pairs that 2 * GAP neighbouring diagonals of a span must hold
 
 
 def _pairs(spark: SparkSession) -> DataFrame:
@@ -84,16 +85,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy(*row).orderBy("phrase", "diagonal")
     apart = (F.col("exact") | ~F.lag("phrase").over(order).eqNullSafe(F.col("phrase"))
              | (F.col("diagonal") - F.lag("diagonal").over(order) > GAP))
+    stretch = Window.partitionBy(*row, "span").orderBy("diagonal").rangeBetween(0, 2 * GAP)
     spans = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("covered", F.bit_count(F.bit_or("found").over(stretch)) / F.col("n_pairs"))
              .groupBy(*row, "span").agg(
                  F.first("phrase").alias("phrase"), F.first("exact").alias("exact"), F.min("diagonal").alias("start"),
-                 F.max("diagonal").alias("end"), F.max("n_words").alias("n_words"), F.max("votes").alias("votes"),
-                 (F.bit_count(F.bit_or("found")) / F.first("n_pairs")).alias("covered")))
+                 F.max("n_words").alias("n_words"), F.max("votes").alias("votes"), F.max("covered").alias("covered")))
 
     labels = F.create_map(*[F.lit(x) for item in (PHRASES | NOTICES).items() for x in item])
     whole = F.col("exact") & (F.col("covered") == 1)
-    notice = ~F.col("exact") & (F.col("covered") >= COVERED) & (F.col("end") - F.col("start") <= 2 * GAP)
+    notice = ~F.col("exact") & (F.col("covered") >= COVERED)
     label = F.element_at(labels, F.col("phrase"))
     judged = spans.groupBy(*row).agg(
         F.max("n_words").cast("long").alias("n_words"),

@@ -297,3 +297,9 @@ def test_rare_languages_are_learned_beside_large_ones(spark):
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=20)
     tests = spark.createDataFrame([("hän on talo", "fi"), ("this house and that", "en")], "text string, lang string")
     assert all(r.lang == r.guess.lang for r in tests.select("lang", language_id.language(F.col("text"), model).alias("guess")).collect())
+
+
+def test_a_notice_among_its_variants_keeps_its_label(spark):
+    text = "Licensed under CC BY-NC, CC BY-SA, CC BY-ND, CC BY 4.0"
+    got = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (got.labels, got.score) == ("cc-by,cc-by-nc", 1)
