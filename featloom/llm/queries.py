@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.llm import (byte_tokens, exact_dedup, language_id, license_scan, neighbours, packing, page_text, simhash,
-                          token_files, url_filter, word_tokens)
+from featloom.llm import (byte_tokens, exact_dedup, language_id, license_scan, neighbours, packing, page_text, sharding,
+                          simhash, token_files, url_filter, word_tokens)
 from featloom.llm.frames import saved
 from featloom.session import fresh_dir, read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SEQUENCE = 4096
+SHARDS = 40
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
 
 
@@ -92,3 +93,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out(F.col("doc_id"))))
     guess = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language_id.language(F.col("text"), model).alias("guess"))
     return guess.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of every document after a uniform shuffle to SHARDS shards of equal numbers of rows."""
+    text = F.coalesce("text", F.lit(""))
+    placed = sharding.shuffle_to_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
+    return placed.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
