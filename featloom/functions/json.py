@@ -1,17 +1,17 @@
 """JSON extraction.
 
-A JSON cell is parsed once with ``from_json`` against a schema built from the
-dotted paths a job needs, instead of re-parsing the text per path.  Leaves read
-as ``string`` keep a JSON string's content unchanged and a number's JSON text
-(``30`` gives ``"30"``); absent paths, JSON null, a missing or null parent and
-malformed JSON all give null.
+A JSON cell is parsed once and strictly with ``from_json`` against a schema
+built from the dotted paths a job needs, instead of re-parsing the text per
+path.  Leaves read as ``string`` keep a JSON string's content unchanged and a
+number's JSON text (``30`` gives ``"30"``); absent paths, JSON null, a missing
+or null parent and malformed JSON all give null.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, _parse_datatype_string
 
 from featloom.functions.cells import DECIMAL, INTEGER
 
@@ -43,13 +43,21 @@ def _schema(paths: dict[str, object]) -> StructType:
     return build(tree)
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_fields(json_col, paths: dict[str, object]) -> Column:
-    """Parse a JSON column once into a struct holding the given dotted paths.
+    """Parse a JSON column once into a struct holding the given dotted paths;
+    null unless the text is one complete, valid JSON object and nothing else.
 
     ``paths`` maps a dotted path to the Spark type of its leaf.  Read the
     result with :func:`leaf`.
     """
-    return F.from_json(_col(json_col), _schema(paths))
+    # Alone, the text could be followed by anything.  In an array with an empty
+    # object after it, anything before or behind it changes the array's size.
+    inside = F.concat(F.lit("["), _col(json_col), F.lit(",{}]"))
+    parsed = F.from_json(inside, ArrayType(_schema(paths)), _STRICT)
+    return F.get(F.filter(F.array(parsed), lambda both: F.size(both) == 2), F.lit(0)).getItem(0)
 
 
 def leaf(parsed, path: str) -> Column:
@@ -61,15 +69,8 @@ def leaf(parsed, path: str) -> Column:
 
 
 def is_json_object(json_col) -> Column:
-    """True when the text is a complete, valid JSON object.
-
-    The JSON functions read the first value and ignore what follows, and they
-    take single quotes; as an array of one element nothing may follow, and the
-    variant parser takes strict JSON only.
-    """
-    c = _col(json_col)
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & F.try_parse_json(c).isNotNull(), F.lit(False))
+    """True when the text is a complete, valid JSON object."""
+    return json_fields(json_col, {"_": "boolean"}).isNotNull()
 
 
 def to_count(text) -> Column:
@@ -81,12 +82,26 @@ def to_count(text) -> Column:
     return F.when(F.trim(t).rlike(INTEGER), F.trim(t).try_cast("bigint"))
 
 
+# A JSON number, or a JSON string that holds a whole number, as JSON text.
+_COUNT = r'^(-?[0-9].*|" *[+-]?[0-9]+ *")$'
+
+
+def is_count(variant) -> Column:
+    """Whether a leaf read as ``variant`` is a JSON number or a string holding
+    a whole number."""
+    return F.coalesce(F.to_json(_col(variant)).rlike(_COUNT), F.lit(False))
+
+
+def json_count(variant) -> Column:
+    """A leaf read as ``variant`` as an exact decimal number where
+    :func:`is_count` holds; else null."""
+    text = F.to_json(_col(variant))
+    return F.when(text.rlike(_COUNT), F.trim(F.translate(text, '"', "")).try_cast("decimal(28,6)"))
+
+
 def count_at(json_col, path: str) -> Column:
-    """The count at a dotted path: a whole JSON number in any notation, such as
-    ``2``, ``2.0`` or ``2e0``, or a string holding a whole number; else null."""
-    number = leaf(json_fields(json_col, {path: "double"}), path)
-    whole = F.when(number == F.floor(number), number.try_cast("bigint"))
-    return F.coalesce(to_count(leaf(json_fields(json_col, {path: "string"}), path)), whole)
+    """The count at a dotted path, as of :func:`json_count`."""
+    return json_count(leaf(json_fields(json_col, {path: "variant"}), path))
 
 
 def to_whole(text) -> Column:

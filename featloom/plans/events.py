@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.cells import nan_to_null
 from featloom.functions.formula import ratio
-from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count
+from featloom.functions.json import count_at, is_count, json_fields, leaf
 from featloom.operators.aggregate import count_by_key
 from featloom.operators.filters import recent, trailing_period, wall_clock
 from featloom.plans.listings import recent_view_recall
@@ -89,25 +89,17 @@ def validate_events(e: DataFrame) -> DataFrame:
     ``valid``.  Checks: the payload is a JSON object; click and exposure rows
     have a house object holding their count as a JSON number or a string
     holding a whole number; recommend rows have a docs array."""
-    paths = {"house.click": "string", "house.exposure": "string", "docs": "array<string>"}
-    numbers = {"house.click": "double", "house.exposure": "double"}
-    p = e.select("*", json_fields("data", paths).alias("_j"), json_fields("data", numbers).alias("_n"),
-                 is_json_object("data").alias("_ok"))
-
-    def readable(field: str):
-        n = leaf("_n", f"house.{field}")
-        number = n.isNotNull() & ~F.isnan(n) & (F.abs(n) != F.lit(float("inf")))
-        return number | to_count(leaf("_j", f"house.{field}")).isNotNull()
-
-    has_house = F.col("_j.house").isNotNull()
+    paths = {"house.click": "variant", "house.exposure": "variant", "docs": "array<string>"}
+    p = e.select("*", json_fields("data", paths).alias("_j"))
+    kind = F.col("log_type")
+    count = F.when(kind == "click", leaf("_j", "house.click")).when(kind == "exposure", leaf("_j", "house.exposure"))
     reason = (
-        F.when(~F.col("_ok"), F.lit("malformed_json"))
-        .when(F.col("log_type").isin("click", "exposure") & ~has_house, F.lit("missing_house"))
-        .when((F.col("log_type") == "click") & ~readable("click"), F.lit("missing_count"))
-        .when((F.col("log_type") == "exposure") & ~readable("exposure"), F.lit("missing_count"))
-        .when((F.col("log_type") == "recommend") & F.col("_j.docs").isNull(), F.lit("missing_docs"))
+        F.when(F.col("_j").isNull(), F.lit("malformed_json"))
+        .when(kind.isin("click", "exposure") & F.col("_j.house").isNull(), F.lit("missing_house"))
+        .when(kind.isin("click", "exposure") & ~is_count(count), F.lit("missing_count"))
+        .when((kind == "recommend") & F.col("_j.docs").isNull(), F.lit("missing_docs"))
     )
-    return p.withColumn("reason", reason).drop("_j", "_n", "_ok").withColumn("valid", F.col("reason").isNull())
+    return p.withColumn("reason", reason).drop("_j").withColumn("valid", F.col("reason").isNull())
 
 
 def validate_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import WHITESPACE, number, split_cells
-from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count, to_int_strict, to_whole
+from featloom.functions.json import json_count, json_fields, leaf, to_count, to_int_strict, to_whole
 from featloom.operators.select import composite_key
 
 # Paths of a user snapshot's search_log.
@@ -36,11 +36,9 @@ def cells(df: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), pat
 def event_counts(events: DataFrame, *keep: str) -> DataFrame:
     """Event rows with ``value``: the click count of click rows and the
     exposure count of exposure rows (null when missing or unreadable)."""
-    value = (
-        F.when(F.col("log_type") == "click", count_at("data", "house.click"))
-        .when(F.col("log_type") == "exposure", count_at("data", "house.exposure"))
-    )
-    return events.select(*keep, "log_type", value.alias("value"))
+    parsed = events.select(*keep, "log_type", json_fields("data", {"house.click": "variant", "house.exposure": "variant"}).alias("_j"))
+    value = F.when(F.col("log_type") == "click", leaf("_j", "house.click")).when(F.col("log_type") == "exposure", leaf("_j", "house.exposure"))
+    return parsed.select(*keep, "log_type", json_count(value).alias("value"))
 
 
 def user_fields(snapshots: DataFrame, *keep: str, read_age: Callable = to_int_strict) -> DataFrame:
@@ -64,25 +62,15 @@ def clean_edu(edu: Column) -> Column:
     return F.nullif(F.lower(F.trim(edu)), F.lit(""))
 
 
-def showings(lines: DataFrame, line_col: str = "line", flag_malformed: bool = False,
-             read_total: Callable = to_count) -> DataFrame:
-    """showing_lines as (house_code, total_showing_cnt, dt), plus
-    ``malformed`` with ``flag_malformed``.  ``read_total`` turns the text of
-    the total into a number.
-
-    A malformed line already parses to nulls; the flag needs a second,
-    validating parse, so it is only computed when asked for.
-    """
-    parsed = lines.select(json_fields(line_col, SHOWING_PATHS).alias("_j"),
-                          (is_json_object(line_col) if flag_malformed else F.lit(True)).alias("_ok"))
-    cols = [
-        F.when(F.col("_ok"), leaf("_j", "house.house_code")).alias("house_code"),
-        F.when(F.col("_ok"), read_total(leaf("_j", "house.total_showing_cnt"))).alias("total_showing_cnt"),
-        F.when(F.col("_ok"), leaf("_j", "dt")).alias("dt"),
-    ]
-    if flag_malformed:
-        cols.append((~F.col("_ok")).alias("malformed"))
-    return parsed.select(*cols)
+def showings(lines: DataFrame, line_col: str = "line", read_total: Callable = to_count) -> DataFrame:
+    """showing_lines as (house_code, total_showing_cnt, dt), all null for a
+    malformed line.  ``read_total`` turns the text of the total into a number."""
+    parsed = lines.select(json_fields(line_col, SHOWING_PATHS).alias("_j"))
+    return parsed.select(
+        leaf("_j", "house.house_code").alias("house_code"),
+        read_total(leaf("_j", "house.total_showing_cnt")).alias("total_showing_cnt"),
+        leaf("_j", "dt").alias("dt"),
+    )
 
 
 def kv_stat(kv: DataFrame, entry: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featloom.functions.json import is_json_object, json_fields, leaf
+from featloom.functions.json import json_fields, leaf
 
 
 def read_json_lines(lines: DataFrame, paths: Mapping[str, object], line_col: str = "line",
@@ -19,11 +19,6 @@ def read_json_lines(lines: DataFrame, paths: Mapping[str, object], line_col: str
     which case every other column is null so bad lines can be kept apart.
     """
     names = dict(names or {})
-    parsed = lines.select(
-        json_fields(line_col, paths).alias("_j"), is_json_object(line_col).alias("_ok")
-    )
-    cols = []
-    for p in paths:
-        n = names.get(p, p.split(".")[-1])
-        cols.append(F.when(F.col("_ok"), leaf("_j", p)).alias(n))
-    return parsed.select(*cols, (~F.col("_ok")).alias("malformed"))
+    parsed = lines.select(json_fields(line_col, paths).alias("_j"))
+    cols = [leaf("_j", p).alias(names.get(p, p.split(".")[-1])) for p in paths]
+    return parsed.select(*cols, F.col("_j").isNull().alias("malformed"))

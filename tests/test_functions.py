@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featloom.functions.cells import cell_number, cell_text, split_cells
 from featloom.functions.formula import formula, sigmoid, variables
-from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_whole
+from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count, to_whole
 
 
 def test_single_delimiters_keep_blank_and_trailing_cells(spark):
@@ -84,12 +84,17 @@ def test_sigmoid_is_the_logistic_function(spark):
 
 
 def test_counts_accept_every_notation_of_a_whole_number(spark):
-    from featloom.functions.json import count_at
-
-    texts = ["2", "2.0", "1e1", '"2"', '"x"', "2.5", "null", '"2.0"']
+    texts = ["2", "2.0", "1e1", '"2"', '"x"', "2.5", "null", '"2.0"', "true", "{}"]
     df = spark.createDataFrame([(i, f'{{"house":{{"click":{t}}}}}') for i, t in enumerate(texts)], "i int, data string")
     got = [r[0] for r in df.orderBy("i").select(count_at("data", "house.click")).collect()]
-    assert got == [2, 2, 10, 2, None, None, None, None]
+    assert got == [2, 2, 10, 2, None, 2.5, None, None, None, None]
+
+
+def test_malformed_json_holds_no_counts(spark):
+    texts = ['{"house":{"click":4}} x', "{'house':{'click':6}}", '{"house":{"click":7}}]', '{"house":{"click":8}},{}', '{"house":{"click":9}', '{"house":{"click":5}} ']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, data string")
+    got = [r[0] for r in df.orderBy("i").select(count_at("data", "house.click")).collect()]
+    assert got == [None, None, None, None, None, 5]
 
 
 def test_numbers_in_any_notation_and_strict_objects(spark):
