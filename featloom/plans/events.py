@@ -16,7 +16,7 @@ from featloom.plans.listings import recent_view_recall
 from featloom.plans.parse import event_counts
 from featloom.session import fresh_dir, read_table
 from featloom.sinks.kv import to_kv, write_kv_files
-from featloom.sinks.tables import merge_by_key, save_table
+from featloom.sinks.tables import create_keyed_table, merge_by_key, read_keyed_table, save_table
 from featloom.sources.catalog import scan_sql
 
 WEEK = dt.timedelta(days=7)
@@ -169,7 +169,7 @@ def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_weekly_ctr(spark: SparkSession, data_dir: str, table: str | None = None, work_dir: str | None = None,
                       first: dt.datetime = dt.datetime(2024, 3, 24),
-                      second: dt.datetime = dt.datetime(2024, 3, 31)) -> DataFrame:
+                      second: dt.datetime = dt.datetime(2024, 3, 31), buckets: int = 16) -> DataFrame:
     """Fill a keyed feature table with the weekly CTR as of ``first``, then
     merge the run as of ``second`` into it by house_id."""
     work_dir = work_dir or fresh_dir(spark, "weekly_ctr_table")
@@ -179,9 +179,10 @@ def upsert_weekly_ctr(spark: SparkSession, data_dir: str, table: str | None = No
     def run(as_of: dt.datetime) -> DataFrame:
         return house_ctr(e, as_of).withColumn("as_of", wall_clock(as_of))
 
-    save_table(run(first), table, f"{work_dir}/v1")
-    merge_by_key(spark, table, run(second), "house_id", f"{work_dir}/v2")
-    return spark.table(table)
+    create_keyed_table(spark, table, run(first).schema, f"{work_dir}/table", buckets)
+    for version, as_of in enumerate((first, second), 1):
+        merge_by_key(spark, table, run(as_of), "house_id", f"{work_dir}/v{version}")
+    return read_keyed_table(spark, table)
 
 
 def listing_features_kv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

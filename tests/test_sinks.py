@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from featloom.functions.cells import cell_number, cell_text
 from featloom.sinks.files import write_delimited
 from featloom.sinks.kv import to_kv
-from featloom.sinks.tables import merge_by_key, replace_partition, save_table
+from featloom.sinks.tables import create_keyed_table, merge_by_key, read_keyed_table, replace_partition, save_table
 from featloom.sinks.tap import tap
 from featloom.sources.text import read_lines
 from tests.conftest import rows_of
@@ -85,6 +85,21 @@ def test_merge_by_key_updates_and_inserts(spark, scratch):
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [("a", 1), ("b", 20), ("c", 30)]
 
 
+def test_a_merge_leaves_the_files_of_other_buckets(spark, scratch):
+    name = f"k_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    create_keyed_table(spark, name, rows.schema, f"{scratch}/{name}", 8)
+    assert read_keyed_table(spark, name).count() == 0
+    merge_by_key(spark, name, rows, "k", f"{scratch}/{name}-v1")
+    before = set(spark.table(name).inputFiles())
+    merge_by_key(spark, name, rows.limit(0), "k", f"{scratch}/{name}-v2")
+    assert set(spark.table(name).inputFiles()) == before
+    for again in (3, 4):  # a merge that is repeated changes nothing
+        merge_by_key(spark, name, spark.createDataFrame([("k7", -7)], "k string, v int"), "k", f"{scratch}/{name}-v{again}")
+        assert len(before - set(spark.table(name).inputFiles())) == 1
+        assert dict(map(tuple, read_keyed_table(spark, name).collect())) == {f"k{i}": -7 if i == 7 else i for i in range(200)}
+
+
 def test_tap_returns_the_saved_copy(spark, scratch):
     df = spark.range(5).withColumn("x", F.col("id") * 2)
     path = f"{scratch}/tap-{uuid.uuid4().hex}"

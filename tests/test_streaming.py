@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featloom.plans import streams
-from featloom.streaming import jobs
+from featloom.streaming import history, jobs
 from featloom.streaming.feeds import read_feed
 from featloom.streaming.store import read_latest, write_batch
 from tests.conftest import data_dirs, duck, rows_of
@@ -244,3 +244,25 @@ def test_message_times_are_utc_in_any_session_zone(spark):
             assert got == [dt.datetime(2024, 3, 1, 8, 0, 0, 500000)] * 2 + [None]
     finally:
         spark.conf.set(key, before)
+
+
+def test_price_history_takes_late_messages_and_restarts(spark, work):
+    """Made-up messages: a late one, a re-delivered one, a corrected one and some that don't count."""
+    t, table = dt.datetime(2024, 3, 1), f"history_{uuid.uuid4().hex[:8]}"
+    day = lambda d: f"2024-03-{d:02}T00:00:00.000Z"
+    batches = [
+        [_msg(1, "h1", "price", 300, day(1), t), _msg(2, "h1", "price", 300, day(5), t), _msg(3, "h2", "price", 0, day(2), t)],
+        [_msg(4, "h1", "price", 350.5, day(3), t), _msg(2, "h1", "price", 300, day(5), t)],
+        [_msg(6, "h1", "price", 310, day(5), t), _msg(5, "h1", "price", 305, day(5), t), _msg(7, "", "price", 1, day(5), t),
+         _msg(8, "h1", "price", "9", day(6), t), _msg(9, "h1", "price", 9, "soon", t), (10, 0, t, None, '{"house":')],
+        [_msg(11, "h1", "price", 400, "2024-03-05T01:00:00.000+01:00", t)],  # the same moment, written differently
+    ]
+    for i, rows in enumerate(batches):
+        _write(spark, f"{work}/feed", i, rows)
+        if i != 1:  # the second run takes two micro-batches
+            history.keep_price_history(_feed(spark, f"{work}/feed"), table, f"{work}/history", f"{work}/cp", buckets=3)
+    at = lambda d: dt.datetime(2024, 3, d)
+    found = {r.row_key: tuple(r)[1:] for r in history.price_history(spark, table).collect()}
+    assert found == {
+        f"h1_{day(1)}": ("h1", 300.0, at(1), at(3)), f"h1_{day(3)}": ("h1", 350.5, at(3), at(5)), f"h1_{day(5)}": ("h1", 310.0, at(5), None),
+        "h1_2024-03-05T01:00:00.000+01:00": ("h1", 400.0, at(5), None), f"h2_{day(2)}": ("h2", 0.0, at(2), None)}
