@@ -259,9 +259,36 @@ def test_text_beside_the_largest_container_is_kept(spark):
     ("<div class='widget'>A story without an article.</div><p>End.</p>", "A story without an article. End."),
     ("<article>Story.</article><div class='comments'><article class='comment'>A much longer comment.</article></div>", "Story."),
     ("One <span class='share'>Share</span> story in <b>a line</b>.", "One story in a line."),
+    ("<div id='site-header'>Site name</div><article>Story.</article>", "Story."),
+    ("<div id='siteHeader'>Site name</div><article><div class='article-header'>Title.</div>Story.</article>", "Title. Story."),
+    ("<article>Story.</article><div role='complementary'>More</div><div role='contentinfo'>Imprint</div>", "Story."),
+    ("<article>Story.<ol class='commentlist'><li>Nice.</ol></article>", "Story."),
+    ("<article><div class='share-price'>12.50</div><p class='notice-period'>Two weeks.</p><div class='share-bar'>Share</div></article>", "12.50 Two weeks."),
 ])
 def test_layouts_named_like_other_parts_are_kept(page, text):
-    assert " ".join(t for _, t in page_text.blocks(page)[0]) == text
+    assert " ".join(t for _, t in page_text.blocks(page)) == text
+
+
+def test_boxes_that_repeat_beside_the_agreed_container_are_left_out(spark, monkeypatch):
+    """The box's text repeats, though its names say nothing; the note is on one page only."""
+    page = "<body><div class='top'>Site name | Log in</div><article><h1>Title {0}</h1><div class='text'>Story {0}.</div></article>{1}</body>"
+    rows = [(i, "http://a.org/x", page.format(i, "<div class='end'>A note.</div>" * (i == 3))) for i in range(6)]
+    rows += [(6, "http://a.org/copy", rows[0][2])] * 9 + [(7, "http://b.org/", page.format(7, ""))]
+    rows += [(8, "http://a.org/y", "<body><div class='top'>Site name | Log in</div></body>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_pages(table).collect()}
+    story = {i: f"Title {i} Story {i}." + " A note." * (i == 3) for i in range(6)}
+    assert got == {**story, 6: story[0], 7: "Site name | Log in Title 7 Story 7.", 8: "Site name | Log in"}
+    monkeypatch.setattr(page_text, "agreed_paths", lambda votes: votes.sparkSession.createDataFrame([], "host string, first string, last string, repeated array<string>"))
+    assert all("Log in" in r.text for r in page_text.extract_pages(table).collect())
+
+
+def test_no_pages_and_clashing_columns(spark):
+    empty = spark.createDataFrame([], "page_id long, url string, html string, host int, repeated int")
+    assert page_text.extract_pages(empty).count() == 0
+    rows = [(1, None, "<p>One.", 5, 5), (1, None, "<p>One.", 5, 5), (None, "", "<p>Two.", 5, 5)]
+    got = page_text.extract_pages(spark.createDataFrame(rows, empty.schema)).collect()
+    assert sorted(r.text for r in got) == ["One.", "One.", "Two."]
 
 
 def test_a_short_page_keeps_the_part_its_host_agrees_on(spark):
