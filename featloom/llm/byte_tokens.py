@@ -25,7 +25,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CUT = 100_000  # characters after which a long text is cut at the next safe place
 LONG_SPACE = 1_000
 _safe = re.compile(r"(?<=[!-~])(?=[ \n])")
-_spaces = re.compile(rf"[ \t\n\r]{{{LONG_SPACE},}}")
+# All white space that the split pattern knows; that of Python has more.
+_spaces = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_SPACE},}}")
 
 
 class ByteEncoder:
@@ -42,9 +43,7 @@ class ByteEncoder:
         at = 0
         for run in _spaces.finditer(text):
             start, end = run.span()
-            if start and text[start - 1].isspace() or text[end:end + 1].isspace():
-                continue  # other white space beside it belongs to the same match
-            end -= end < len(text)  # the last space before a word belongs to the word
+            end -= end < len(text)  # the last one before a word is matched by itself or with the word
             yield self.encoding.encode_to_numpy(text[at:start], disallowed_special=())
             yield np.array(self.encoding._encode_single_piece(text[start:end]), np.uint32)
             at = end

@@ -18,11 +18,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.llm.frames import slices
+from featloom.llm.frames import saved, slices
 from featloom.llm.word_tokens import Memo
 
 SAMPLE_ROWS = 500    # labelled documents of each language that the frequencies come from, about; all where there are fewer
-LEAST = 5            # times a word or n-gram must occur there
+LEAST = 5            # times a word or n-gram must occur there, where its languages have others enough
+ENOUGH = 20_000      # occurrences of all words and n-grams of such a language
 LONGEST = 4          # letters of the longest n-grams
 UNKNOWN = "und"
 
@@ -114,9 +115,10 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(parts), pa.string()), pa.array(list(parts), pa.string()), pa.array(parts.values(), pa.int64())], ["lang", "part", "n"])
 
-    counts = (sample.mapInArrow(count, "lang string, part string, n long").groupBy("part", "lang").agg(F.sum("n").alias("n"))
-              .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"))
-              .where(F.col("n") >= LEAST).select("part", "by").toPandas())
+    found = saved(sample.mapInArrow(count, "lang string, part string, n long").groupBy("part", "lang").agg(F.sum("n").alias("n")), "parts")
+    small = [r.lang for r in found.groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") < ENOUGH).collect()]
+    counts = (found.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("n"), F.max(F.col("lang").isin(small)).alias("small"))
+              .where((F.col("n") >= LEAST) | F.col("small")).select("part", "by").toPandas())
     languages = sorted({lang for by in counts["by"] for lang in by})
     table = np.array([[by.get(lang, 0) for lang in languages] for by in counts["by"]], float).reshape(len(counts), len(languages)) + 0.5
     is_gram = np.array([part.startswith("_") for part in counts["part"]], bool)

@@ -49,8 +49,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every page's URL with the rule it comes from."""
-    model = url_filter.train(url_filter.word_shares(read_table(spark, data_dir, "documents")))
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
+    counts = url_filter.word_counts(read_table(spark, data_dir, "documents"))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, counts, url_filter.train())
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

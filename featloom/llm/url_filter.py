@@ -1,8 +1,8 @@
 """URL filter: fixed rules first, then a classifier on the words of host and path.
 
 Host names often run words together.  They are split at the most likely word
-borders by a unigram model counted from texts, and a multinomial naive Bayes
-classifier scores the words found.
+borders by a unigram model counted from all words of texts, and a multinomial
+naive Bayes classifier scores the words found.
 """
 
 from __future__ import annotations
@@ -13,16 +13,13 @@ import string
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featloom.llm.frames import saved
 
-RAREST = 1e-6   # share of all words that a word must have to be in the vocabulary, which so holds a million words at most
-LONGEST = 30    # letters of the longest word there
+LONGEST = 30    # letters of the longest word that is known
 UNCOUNTED = 1e-5  # least share of the words in the names below, whatever the texts hold; an unknown word has a tenth of it for every letter
 
 # Made-up names of sites to block and to allow that the classifier learns from.
@@ -46,21 +43,22 @@ ALLOWED_NAMES = (
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Word frequencies for splitting names and log odds of blocking for scoring them."""
+    """Log odds of blocking for the words of names, and without any words."""
 
-    frequency: dict[str, float]
     odds: dict[str, float]
     prior: float
-    longest: int
 
-    def split(self, name: str) -> list[str]:
-        """The most likely words of a name without separators (Viterbi over all borders)."""
-        unseen, letter = math.log(UNCOUNTED), math.log(10)
+    def split(self, name: str, shares: Mapping[str, float]) -> list[str]:
+        """The most likely words of a name without separators (Viterbi over all borders).
+
+        ``shares`` has the share that each known word in it has among all words of texts.
+        """
         best = [(0.0, 0)] + [(-math.inf, 0)] * len(name)
         for end in range(1, len(name) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(max(0, end - LONGEST), end):
                 word = name[start:end]
-                score = best[start][0] + self.frequency.get(word, unseen - len(word) * letter)
+                share = max(shares.get(word, 0.0), UNCOUNTED if word in self.odds else 0.0)
+                score = best[start][0] + (math.log(share) if share else math.log(UNCOUNTED) - len(word) * math.log(10))
                 if score > best[end][0]:
                     best[end] = (score, start)
         words, end = [], len(name)
@@ -70,27 +68,15 @@ class UrlModel:
             end = start
         return words[::-1]
 
-    def blocks(self, host: str, path: str) -> bool:
-        labels = host.split(":")[0].split(".")[:-1]  # the top-level domain says nothing
-        parts = re.findall(r"[a-z]+", " ".join(labels)) + re.findall(r"[a-z]+", path.lower())
-        words = (word for part in parts for word in self.split(part))
-        return self.prior + sum(self.odds.get(word, 0.0) for word in words) > 0
-
 
-def word_shares(texts: DataFrame) -> dict[str, float]:
-    """The share that each word of a to z has among all words of the column ``text``.
-
-    Single letters, words of more than LONGEST letters and words with a share
-    under RAREST are left out.
-    """
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word of 2 to LONGEST letters a to z occurs in the column ``text``."""
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.col("word").rlike(f"^[a-z]{{2,{LONGEST}}}$"))
-    counts = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    return {word: n / total for word, n in counts.where(F.col("n") >= RAREST * total).toPandas().itertuples(index=False)}
+    return saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
 
 
-def train(shares: Mapping[str, float], blocked: Iterable[str] = BLOCKED_NAMES, allowed: Iterable[str] = ALLOWED_NAMES) -> UrlModel:
-    """Learn to split names from the shares of words in texts, and to judge them from names whose words are separated by blanks."""
+def train(blocked: Iterable[str] = BLOCKED_NAMES, allowed: Iterable[str] = ALLOWED_NAMES) -> UrlModel:
+    """Learn to judge names from some whose words are separated by blanks."""
     blocked, allowed = list(blocked), list(allowed)
     bad, good = (Counter(w for name in names for w in name.split()) for names in (blocked, allowed))
     both = bad + good
@@ -98,11 +84,29 @@ def train(shares: Mapping[str, float], blocked: Iterable[str] = BLOCKED_NAMES, a
     def log_share(counts: Counter, word: str) -> float:
         return math.log((counts[word] + 1) / (counts.total() + len(both)))
 
-    known = dict(shares) | {w: max(shares.get(w, 0), UNCOUNTED) for w in both}
-    return UrlModel(
-        frequency={w: math.log(share) for w, share in known.items()},
-        odds={w: log_share(bad, w) - log_share(good, w) for w in both},
-        prior=math.log(len(blocked) / len(allowed)), longest=max(LONGEST, *map(len, both)))
+    return UrlModel({w: log_share(bad, w) - log_share(good, w) for w in both}, math.log(len(blocked) / len(allowed)))
+
+
+def split_names(names: DataFrame, counts: DataFrame, model: UrlModel) -> DataFrame:
+    """name, words and score, the summed log odds of the words, for every distinct ``name``.
+
+    Each name meets those words of the texts that it contains, so the
+    vocabulary may have any size and no task holds all of it.
+    """
+    names = names.select("name").distinct().select("name", F.md5("name").alias("id"))
+    starts = names.select("id", "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at")).select(
+        "id", F.substring("name", F.col("at"), F.lit(LONGEST)).alias("rest"))
+    inside = starts.select("id", F.explode(F.sequence(F.lit(1), F.length("rest"))).alias("letters"), "rest").select(
+        "id", F.substring("rest", F.lit(1), F.col("letters")).alias("word")).where(F.length("word") > 1).distinct()
+    known = inside.join(counts, "word").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("known"))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+
+    @F.udf(returnType="words array<string>, score double", useArrow=True)
+    def split(name: str, known: dict[str, int] | None) -> tuple[list[str], float]:
+        words = model.split(name, {w: n / total for w, n in (known or {}).items()})
+        return words, sum(model.odds.get(w, 0.0) for w in words)
+
+    return names.join(known, "id", "left").select("name", split("name", "known").alias("found")).select("name", "found.*")
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -126,21 +130,24 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], model: UrlModel) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], counts: DataFrame, model: UrlModel) -> DataFrame:
     """page_id, host, path, rule and verdict (``allow`` or ``block``) of every URL.
 
-    Where no rule fits the classifier decides; a URL without words, such as a
-    null one, is allowed.
+    Where no rule fits the classifier decides, on the words of the host without
+    its top-level domain and of the path; ``counts`` comes from
+    :func:`word_counts`.  A URL without words, such as a null one, is allowed.
+    Repeated rows are judged alike.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("string")
-    def classify(host: pd.Series, path: pd.Series) -> pd.Series:
-        blocks = lru_cache(100_000)(shared.value.blocks)
-        return pd.Series(["block" if blocks(h, p) else "allow" for h, p in zip(host, path)], dtype=object)
-
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    return parts.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("said"), classify("host", "path").alias("guess")).select(
-        "page_id", "host", "path", "rule", F.coalesce("said", "guess").alias("verdict"))
+    parts = parts.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("said"), F.md5(F.concat_ws("/", "host", "path")).alias("id"))
+
+    labels = F.regexp_replace(F.regexp_replace("host", ":.*$", ""), r"(^|\.)[^.]*$", "")  # the top-level domain says nothing
+    names = F.regexp_extract_all(F.concat_ws("/", labels, F.lower("path")), F.lit("[a-z]+"), F.lit(0))
+    named = parts.where("said is null").select("id", "host", "path").distinct().select("id", F.explode(names).alias("name"))
+    telling = saved(split_names(named, counts, model).where("score <> 0").select("name", "score"), "names")
+    odds = named.join(telling, "name").groupBy("id").agg(F.sum("score").alias("odds"))
+    blocked = F.round(F.lit(model.prior) + F.coalesce("odds", F.lit(0.0)), 9) > 0
+    return parts.join(odds, "id", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("said", F.when(blocked, "block").otherwise("allow")).alias("verdict"))

@@ -127,27 +127,50 @@ def test_token_files_round_trip(spark, docs, no_docs, tmp_path):
     assert token_files.read_token_files(spark, f"{path}-none").count() == 0
 
 
-def test_url_rules_and_classifier(spark):
+def test_url_rules_and_classifier(spark, no_docs):
     urls = ["https://WWW.Example.com/en/1?x", "http://a.example.com/en/2", "http://b.com/de", "http://x.net/es/3#t", "http://y.org",
             "http://freecasinobets.org/win", "http://dailynews.org/archive", None, "no scheme", "http://notcom/en/"]
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     frame = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = [tuple(r)[1:] for r in url_filter.judge_urls(frame, rules, url_filter.train({})).orderBy("page_id").collect()]
+    counts = url_filter.word_counts(no_docs)
+    got = [tuple(r)[1:] for r in url_filter.judge_urls(frame, rules, counts, url_filter.train()).orderBy("page_id").collect()]
     assert got[:4] == [("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("a.example.com", "/en/2", "example.com/en/", "block"),
                        ("b.com", "/de", "com/", "allow"), ("x.net", "/es/3", "net/es/", "block")]
     assert [g[3] for g in got[4:]] == ["allow", "block", "allow", "allow", "allow", "allow"]
     assert got[7][:3] == got[8][:3] == ("", "", None)
-    assert url_filter.train({}).split("cheappillsonline") == ["cheap", "pills", "online"]
+    assert url_filter.train().split("cheappillsonline", {}) == ["cheap", "pills", "online"]
 
 
 def test_names_are_split_at_the_words_of_texts(spark, no_docs):
     text = "The winter window of freedom, an olive tree and a green river. Win free live bets! " * 20
-    model = url_filter.train(url_filter.word_shares(spark.createDataFrame([(text,), (None,)], "text string")))
-    assert model.split("greenolivetree") == ["green", "olive", "tree"]
+    names = ["greenolivetree", "winter", "window", "freedom", "olive", "winfreebets"]
+    frame, model = spark.createDataFrame([(n,) for n in names + names[:2]], "name string"), url_filter.train()
+    found = {}
+    for counted, texts in ((True, spark.createDataFrame([(text,), (None,)], "text string")), (False, no_docs)):
+        counts = url_filter.word_counts(texts)
+        found[counted] = {r.name: r.words for r in url_filter.split_names(frame, counts, model).collect()}
+        pages = spark.createDataFrame([(i, f"http://{n}.org/", 0) for i, n in enumerate(names[1:])] + [(0, "http://winter.org/", 0)], "page_id long, url string, host int")
+        verdicts = [r.verdict for r in url_filter.judge_urls(pages, [], counts, model).orderBy("page_id").collect()]
+        assert verdicts == ["allow"] * 5 + ["block"]
+        assert url_filter.judge_urls(pages.limit(0), [], counts, model).count() == 0
+    assert found[True]["greenolivetree"] == ["green", "olive", "tree"] and len(found[True]) == 6
     for name in ("winter", "window", "freedom", "olive"):
-        assert model.split(name) == url_filter.train(url_filter.word_shares(no_docs)).split(name) == [name]
-        assert not model.blocks(f"{name}.org", "/")
-    assert model.blocks("winfreebets.org", "/")
+        assert found[True][name] == found[False][name] == [name]
+
+
+def test_the_split_of_a_name_is_the_likeliest_of_all():
+    rng, model = random.Random(4), url_filter.train(["ab", "abc a"], ["b ca"])
+    shares = {"".join(rng.choices("abc", k=k)): rng.random() / 50 for k in (1, 2, 2, 3, 3, 3, 4, 4) for _ in range(3)}
+
+    def likelihood(words):
+        each = [max(shares.get(w, 0), 1e-5 * (w in model.odds)) or 1e-5 / 10 ** len(w) for w in words]
+        return sum(map(np.log, each))
+
+    for _ in range(50):
+        name = "".join(rng.choices("abc", k=9))
+        cuts = [[c for c in range(1, 9) if bits >> c & 1] for bits in range(0, 512, 2)]
+        best = max(likelihood([name[a:b] for a, b in zip([0, *c], [*c, 9])]) for c in cuts)
+        assert likelihood(model.split(name, shares)) == pytest.approx(best)
 
 
 def test_license_places_match_a_plain_search(spark):
@@ -199,6 +222,10 @@ def test_byte_tokens_round_trip(docs, no_docs):
     assert encoder.encode(long).tolist() == encoder.encoding.encode_ordinary(long)
     assert encoder.decode(encoder.encode(" " * 1_500_000 + "x")) == b" " * 1_500_000 + b"x"
     assert byte_tokens.encode(no_docs, ranks).count() == 0
+    for space in ("\xa0", "\x0b", "\u2003\n ", "\x85"):
+        text = f"a{space * 1500}b {space * 1500}"
+        assert encoder.encode(text).tolist() == encoder.encoding.encode_ordinary(text)
+        assert encoder.decode(encoder.encode("x" + space * 1_000_000 + "y")) == ("x" + space * 1_000_000 + "y").encode()
 
 
 def test_near_links_connect_what_brute_force_connects(spark):
@@ -314,7 +341,7 @@ def test_languages_of_held_out_texts(spark, no_docs):
 def test_documents_without_any_labels_stay_in_the_pipeline(spark):
     rows = [(1, "Some text."), (2, "été"), (3, None), (4, "12 !?"), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
-    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+    assert sorted(r.doc_id for r in corpus_pipeline.wanted_language(spark, docs, "").collect()) == [1, 2]
 
 
 def test_rare_languages_are_learned_beside_large_ones(spark):
@@ -326,6 +353,15 @@ def test_rare_languages_are_learned_beside_large_ones(spark):
     assert all(r.lang == r.guess.lang for r in tests.select("lang", language_id.language(F.col("text"), model).alias("guess")).collect())
 
 
+def test_the_languages_of_a_tiny_table_are_learned(spark):
+    """Nothing occurs five times here."""
+    rows = [(1, "The house", "en"), (2, "Ein Haus", "de"), (3, None, "fr"), (4, "mot", None)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["de", "en"]
+    tests = spark.createDataFrame([("the", "en"), ("ein", "de")], "text string, lang string")
+    assert all(r.lang == r.guess.lang for r in tests.select("lang", language_id.language(F.col("text"), model).alias("guess")).collect())
+
+
 def test_a_notice_among_its_variants_keeps_its_label(spark):
     text = "Licensed under CC BY-NC, CC BY-SA, CC BY-ND, CC BY 4.0"
     got = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
