@@ -6,6 +6,8 @@ the first three return the rows they keep with all columns.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,19 @@ from featloom.llm.frames import saved
 from featloom.session import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose text is in no language, because it is null or has no letter."""
+LANGUAGES = ("en",)
+
+
+def wanted_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] = LANGUAGES) -> DataFrame:
+    """Keep the documents in one of ``languages``.
+
+    Where no labelled document teaches one of these, every text with a letter
+    is kept, as nothing tells them from others.
+    """
     model = language_id.train(docs.where(~queries.held_out(F.col("doc_id"))))
-    if not model.languages:  # nothing is labelled, so the model can tell no language from none
+    if not set(languages) & set(model.languages):
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.language(F.col("text"), model)["lang"] != language_id.UNKNOWN)
+    return docs.where(language_id.language(F.col("text"), model)["lang"].isin(*languages))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +47,7 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 STAGES = [
-    ("language", known_language),
+    ("language", wanted_language),
     ("exact copies", without_copies),
     ("near copies", without_near_copies),
     ("packing", packed_sequences),
