@@ -9,16 +9,16 @@ from featloom.functions.json import (
     to_int_strict,
     to_number,
 )
-from featloom.functions.formula import formula, ratio, sigmoid
+from featloom.functions.formula import linear_score, ratio, sigmoid
 
 __all__ = [
     "cell",
     "cell_number",
     "cell_text",
-    "formula",
     "is_json_object",
     "json_fields",
     "leaf",
+    "linear_score",
     "nan_to_null",
     "number",
     "ratio",

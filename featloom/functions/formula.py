@@ -1,26 +1,10 @@
-"""Prefix formulas such as ``(sigmoid (+ (* a x) b))`` as Spark columns.
-
-A formula is turned into a native ``Column`` once, on the driver, so Catalyst
-constant-folds it and whole-stage codegen evaluates it; no text is carried to
-the executors and no Python runs per row.  All arithmetic is in doubles; a
-null operand gives null, and division by zero gives null.
-
-Supported forms: ``(+ e e ...)``, ``(* e e ...)``, ``(- e)``, ``(- e e ...)``,
-``(/ e e)``, ``(sigmoid e)``, decimal literals and variable names.  Anything
-else can be written directly as a ``Column`` (for example with ``F.expr``).
-"""
+"""Column expressions for scores and rates; a null operand gives null."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"\s*([()]|[^\s()]+)")
-_LITERAL = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
-
 
 def sigmoid(z) -> Column:
     """The logistic function 1 / (1 + exp(-z))."""
@@ -36,92 +20,7 @@ def ratio(numerator, denominator) -> Column:
     return F.try_divide(n.cast("double"), d.cast("double"))
 
 
-def _tokens(text: str) -> list[str]:
-    pos, out = 0, []
-    text = text.strip()
-    while pos < len(text):
-        m = _TOKEN.match(text, pos)
-        if not m:
-            raise ValueError(f"cannot read formula at {text[pos:]!r}")
-        out.append(m.group(1))
-        pos = m.end()
-    return out
-
-
-def variables(text: str) -> list[str]:
-    """Variable names of a formula, in order of first appearance."""
-    seen: list[str] = []
-    for t in _tokens(text):
-        if t in "()" or t in {"+", "-", "*", "/", "sigmoid"} or _LITERAL.match(t):
-            continue
-        if t not in seen:
-            seen.append(t)
-    return seen
-
-
-def formula(text: str, bindings: Mapping[str, object] | None = None) -> Column:
-    """Compile a prefix formula to a double ``Column``.
-
-    ``bindings`` maps a variable name to a column name or ``Column``; names
-    without a binding are read as columns of the same name.
-    """
-    bindings = dict(bindings or {})
-    toks = _tokens(text)
-    pos = 0
-
-    def var(name: str) -> Column:
-        b = bindings.get(name, name)
-        c = F.col(b) if isinstance(b, str) else b
-        return c.cast("double")
-
-    def expr() -> Column:
-        nonlocal pos
-        if pos >= len(toks):
-            raise ValueError(f"formula ended early: {text!r}")
-        t = toks[pos]
-        pos += 1
-        if t == ")":
-            raise ValueError(f"unexpected ')' in {text!r}")
-        if t != "(":
-            if _LITERAL.match(t):
-                return F.lit(float(t))
-            return var(t)
-        op = toks[pos]
-        pos += 1
-        args = []
-        while pos < len(toks) and toks[pos] != ")":
-            args.append(expr())
-        if pos >= len(toks):
-            raise ValueError(f"missing ')' in {text!r}")
-        pos += 1
-        return _apply(op, args, text)
-
-    out = expr()
-    if pos != len(toks):
-        raise ValueError(f"text after the formula in {text!r}")
-    return out
-
-
-def _apply(op: str, args: list[Column], text: str) -> Column:
-    if op == "+" and args:
-        out = args[0]
-        for a in args[1:]:
-            out = out + a
-        return out
-    if op == "*" and args:
-        out = args[0]
-        for a in args[1:]:
-            out = out * a
-        return out
-    if op == "-" and len(args) == 1:
-        return -args[0]
-    if op == "-" and len(args) > 1:
-        out = args[0]
-        for a in args[1:]:
-            out = out - a
-        return out
-    if op == "/" and len(args) == 2:
-        return ratio(args[0], args[1])
-    if op == "sigmoid" and len(args) == 1:
-        return sigmoid(args[0])
-    raise ValueError(f"unsupported operator {op!r} with {len(args)} operands in {text!r}")
+def linear_score(a, x, b) -> Column:
+    """The logistic function of a*x + b."""
+    a, x, b = (F.col(c) if isinstance(c, str) else c for c in (a, x, b))
+    return sigmoid(a * x + b)

@@ -3,11 +3,11 @@ statistics and a final formula, each step a DataFrame handed to the next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import cell_number, cell_text
-from featloom.functions.formula import formula
+from featloom.functions.formula import ratio
 from featloom.operators.aggregate import column_statistics, count_by_key
 from featloom.operators.fill import fill_constant
 from featloom.operators.joins import join_full_outer, union_sources
@@ -17,7 +17,7 @@ from featloom.sinks.tap import tap
 
 
 def join_count_union(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                     final: str = "(/ total n)") -> DataFrame:
+                     final: Column | None = None) -> DataFrame:
     """Run the chain over the daily log, the listings and the rating lines.
 
     1. count: per house, the number of log rows and the total of click_cnt, a
@@ -49,4 +49,4 @@ def join_count_union(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
     union = tap(union, f"{work_dir}/union")
     column_statistics(union, ["n", "total"]).write.mode("error").parquet(f"{work_dir}/statistics")
-    return union.select("source", "house_id", "n", "total", formula(final).alias("value"))
+    return union.select("source", "house_id", "n", "total", (ratio("total", "n") if final is None else final).alias("value"))

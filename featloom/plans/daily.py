@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.functions.formula import formula, ratio
+from featloom.functions.formula import ratio
 from featloom.operators.aggregate import column_statistics, column_statistics_approx, count_by_key
 from featloom.operators.encode import one_hot
 from featloom.operators.joins import join_many_to_one, lookup_keys
@@ -16,8 +16,6 @@ from featloom.sinks.tap import tap
 
 DAILY_COLUMNS = ["uid", "city_code", "house_id", "click_cnt", "expose_cnt", "pt"]
 
-# The click-through rate as a prefix formula over named counts.
-CTR_FORMULA = "(/ click (+ click expose))"
 
 
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +51,10 @@ def exposure_running_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each log row with its click-through rate, the formula's variables
-    bound to the log's differently named count columns."""
+    """Each log row with its click-through rate."""
     d = daily(spark, data_dir)
     return d.select(*DAILY_COLUMNS,
-                    formula(CTR_FORMULA, {"click": "click_cnt", "expose": "expose_cnt"}).alias("ctr"))
+                    ratio(F.col("click_cnt"), F.col("click_cnt") + F.col("expose_cnt")).alias("ctr"))
 
 
 def daily_with_listing(spark: SparkSession, data_dir: str) -> DataFrame:

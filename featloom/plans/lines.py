@@ -8,11 +8,13 @@ so blank cells and short lines keep every later cell in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import WHITESPACE, cell, cell_number, cell_text, number
-from featloom.functions.formula import formula, sigmoid
+from featloom.functions.formula import linear_score, sigmoid
 from featloom.functions.json import is_json_object, json_fields, leaf, to_count, to_whole
 from featloom.operators.aggregate import count_values, product_by_key
 from featloom.operators.fill import fill_blank_cells
@@ -25,8 +27,6 @@ from featloom.sinks.tables import save_table
 from featloom.sources.jsonl import read_json_lines
 from featloom.sources.text import read_lines
 
-# The formula of the line scores: the logistic function of a*x + b.
-SCORE_FORMULA = "(sigmoid (+ (* a x) b))"
 
 
 def listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def fill_blank_listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- formulas
 
 def listing_formula_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(+ (* a x) b) per listing line, with a, b, x = cells 2, 3, 4."""
+    """a*x + b per listing line, with a, b, x = cells 2, 3, 4."""
     c = cells(listing_lines(spark, data_dir))
     v = c.select(
         cell_text("_cells", 0).alias("house_id"),
@@ -108,7 +108,7 @@ def listing_formula_value(spark: SparkSession, data_dir: str) -> DataFrame:
         cell_number("_cells", 3).alias("b"),
         cell_number("_cells", 4).alias("x"),
     )
-    return v.select("house_id", formula("(+ (* a x) b)").alias("value"))
+    return v.select("house_id", (F.col("a") * F.col("x") + F.col("b")).alias("value"))
 
 
 def listing_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +119,9 @@ def listing_sigmoid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positional_score(lines: DataFrame, positions: dict[str, int], fill_blanks: str | None = None,
-                     text: str = SCORE_FORMULA, line_col: str = "line", pattern: str = WHITESPACE) -> DataFrame:
-    """Score each line with a formula whose variables are bound to cell
-    positions.  With ``fill_blanks``, every empty cell, and every bound cell
+                     score: Callable[..., Column] = linear_score, line_col: str = "line", pattern: str = WHITESPACE) -> DataFrame:
+    """Score each line with ``score``, whose arguments are named by
+    ``positions`` and read from the cells there.  With ``fill_blanks``, every empty cell, and every bound cell
     past the end of the line, reads as that text first."""
     c = cells(lines, line_col, pattern=pattern)
     bound = {}
@@ -130,7 +130,7 @@ def positional_score(lines: DataFrame, positions: dict[str, int], fill_blanks: s
         if fill_blanks is not None:
             raw = F.coalesce(F.nullif(raw, F.lit("")), F.lit(fill_blanks))
         bound[name] = number(raw)
-    return c.select(line_col, formula(text, bound).alias("score"))
+    return c.select(line_col, score(**bound).alias("score"))
 
 
 def listing_positional_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def keyed_score(listings_lines: DataFrame, ratings_lines: DataFrame, line_col: s
     from the JSON cell of the first (no fill), b from its cell 3 (missing:
     4.0) and a from cell 2 of the second (missing: 3.0)."""
     v = score_variables(listings_lines, ratings_lines, line_col, x_path)
-    return v.select("house_id", formula(SCORE_FORMULA).alias("score"))
+    return v.select("house_id", linear_score("a", "x", "b").alias("score"))
 
 
 def keyed_score_job(spark: SparkSession, listing_text: str, rating_text: str, table: str,
@@ -267,7 +267,7 @@ def two_stage_score_job(spark: SparkSession, listing_text: str, rating_text: str
         cell_number("_cells", 2).alias("a"),
         cell_number("_cells", 3).alias("b"),
     )
-    scored = typed.select("house_id", "x", "a", "b", formula(SCORE_FORMULA).alias("score"))
+    scored = typed.select("house_id", "x", "a", "b", linear_score("a", "x", "b").alias("score"))
     write_delimited(scored, f"{work_dir}/scores", check=False)
     return read_scores(spark, f"{work_dir}/scores")
 

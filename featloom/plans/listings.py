@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import cell_number, cell_text, nan_to_null, number
-from featloom.functions.formula import formula, ratio
+from featloom.functions.formula import linear_score, ratio, sigmoid
 from featloom.functions.json import to_whole
 from featloom.operators.aggregate import column_statistics, count_tokens
 from featloom.operators.encode import value_weight
@@ -17,8 +17,9 @@ from featloom.plans.parse import cells, kv_stat, kv_stat_numbers, showings
 from featloom.session import fresh_dir, read_table
 from featloom.sinks.files import write_delimited
 from featloom.sinks.kv import to_kv, write_kv_files
+from featloom.sinks.tap import tap
 from featloom.sources.kv import flatten_kv
-from featloom.sources.named import name_dataset
+from featloom.sources.named import name_dataset, release
 from featloom.sources.text import read_lines
 
 LISTING_COLUMNS = ["house_id", "city_code", "total_price", "area", "rooms", "listed_at", "status", "title"]
@@ -77,8 +78,7 @@ def unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     l = listings(spark, data_dir)
     return l.select(
         "house_id",
-        formula("(/ total_price area)", {"total_price": nan_to_null("total_price"),
-                                         "area": nan_to_null("area")}).alias("unit_price"),
+        ratio(nan_to_null("total_price"), nan_to_null("area")).alias("unit_price"),
     )
 
 
@@ -121,13 +121,18 @@ def write_listing_attributes(spark: SparkSession, data_dir: str, path: str | Non
 def shared_cleaned_listings(spark: SparkSession, data_dir: str, name: str = "cleaned_listings") -> DataFrame:
     """Clean the listings once, name the result, and let two later steps
     read it by name: the unit price per listing and the listing's share of
-    its city's cleaned total price.  Returns house_id, unit_price, weight."""
+    its city's cleaned total price.  Returns house_id, unit_price, weight.
+
+    The result is written, so that the named data can be released."""
     base = cleaned_listings(spark, data_dir).join(
         listings(spark, data_dir).select("house_id", "city_code"), "house_id")
-    name_dataset(base, name)
+    base = name_dataset(base, name)
     unit = spark.table(name).select("house_id", ratio(F.col("total_price"), F.col("area")).alias("unit_price"))
     share = value_weight(spark.table(name), "total_price", ["city_code"], "weight").select("house_id", "weight")
-    return unit.join(share, "house_id")
+    try:
+        return tap(unit.join(share, "house_id"), fresh_dir(spark, name))
+    finally:
+        release(base, name)
 
 
 def listing_attributes_kv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -159,15 +164,15 @@ def joined_house_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_variables([price, shows, follows], "house_id").select("house_id", "price", "showings", "follows")
 
 
-def combined_operator_tree(spark: SparkSession, data_dir: str,
-                           tree: str = "(/ (+ follow_cnt visit_cnt) price)") -> DataFrame:
-    """Evaluate an operator tree whose operands come from the snapshot and
-    the listing table, joined on the house key."""
+def combined_operator_tree(spark: SparkSession, data_dir: str, tree: Column | None = None) -> DataFrame:
+    """Evaluate an expression over follow_cnt and visit_cnt of the snapshot and
+    price of the listing table, joined on the house key; by default follows and
+    visits together for each unit of the price."""
     stats = kv_stat_numbers(read_table(spark, data_dir, "kv_dump"),
                             {"follow_cnt": "follow_cnt", "visit_cnt": "visit_cnt"})
     price = listings(spark, data_dir).select("house_id", nan_to_null("total_price").alias("price"))
     joined = join_variables([stats, price], "house_id")
-    return joined.select("house_id", formula(tree).alias("value"))
+    return joined.select("house_id", (ratio(F.col("follow_cnt") + F.col("visit_cnt"), "price") if tree is None else tree).alias("value"))
 
 
 def multi_store_score(ratings: DataFrame, showing: DataFrame, listing_areas: DataFrame,
@@ -186,7 +191,7 @@ def multi_store_score(ratings: DataFrame, showing: DataFrame, listing_areas: Dat
     b = kv_stat_numbers(kv, {"follow_cnt": "b"})
     d = listing_areas.select("house_id", nan_to_null("area").alias("d"))
     joined = join_variables([a, x, b, d], "house_id")
-    return joined.select("house_id", formula("(sigmoid (+ (* a x) (/ b d)))").alias("score"))
+    return joined.select("house_id", sigmoid(F.col("a") * F.col("x") + ratio("b", "d")).alias("score"))
 
 
 def multi_store_score_of_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,11 +220,7 @@ def listing_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     line_score = c.select(
         F.lit("line_score").alias("feature"),
         cell_text("_cells", 0).alias("house_id"),
-        formula("(sigmoid (+ (* a x) b))", {
-            "x": cell_number("_cells", 2),
-            "a": cell_number("_cells", 3),
-            "b": cell_number("_cells", 4),
-        }).alias("value"),
+        linear_score(a=cell_number("_cells", 3), x=cell_number("_cells", 2), b=cell_number("_cells", 4)).alias("value"),
     )
     unit = listings(spark, data_dir).select(
         F.lit("unit_price").alias("feature"), "house_id",

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.functions.formula import formula, ratio
+from featloom.functions.formula import ratio
 from featloom.functions.json import json_fields, leaf, to_whole
 from featloom.operators.encode import index_vocabulary, value_set
 from featloom.operators.select import composite_key
-from featloom.plans.daily import CTR_FORMULA
 from featloom.plans.parse import USER_PATHS, clean_edu, user_fields
 from featloom.session import fresh_dir, read_table
 from featloom.sinks.tables import replace_partition
@@ -92,7 +91,7 @@ def user_house_features(spark: SparkSession, data_dir: str, day: str) -> DataFra
     rows = rows.withColumn(
         "price_weight", F.when(F.col("uid").isNotNull(), ratio(F.col("price"), F.col("_total"))))
     rows = rows.withColumn("uid_size", F.lit(size).cast("int"))
-    rows = rows.withColumn("ctr", formula(CTR_FORMULA, {"click": "click_cnt", "expose": "expose_cnt"}))
+    rows = rows.withColumn("ctr", ratio(F.col("click_cnt"), F.col("click_cnt") + F.col("expose_cnt")))
     return rows.select(*FEATURE_COLUMNS)
 
 

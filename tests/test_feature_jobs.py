@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from featloom.operators import asof, pairs
-from featloom.plans import cleaned, click_score, moments, monitoring, recommendations
+from featloom.plans import cleaned, click_score, events, listings, moments, monitoring, recommendations
 from tests.conftest import data_dirs, duck, rows_of
 
 DAY = dt.timedelta(days=1)
@@ -264,3 +264,31 @@ def test_tables_are_cleaned_before_they_meet_the_log(spark, folder):
         ctr = clicked / (clicked + shown) if clicked is not None and shown is not None and clicked + shown else None
         expected.append((key, house, age, *houses.get(house, (None,) * 3), ctr, "20240315"))
     assert rows_of(cleaned.cleaned_feature_table(spark, folder).collect()) == rows_of(expected)
+
+
+def quotient(a, b):
+    known = a is not None and b is not None and not math.isnan(a) and not math.isnan(b)
+    return a / b if known and b else None
+
+
+def test_exported_features_hold_all_values(spark, folder):
+    clicks = Counter()
+    for _, house, data in set(table(folder, "house_events WHERE log_type = 'click'", "event_id, house_id, data")):
+        clicks[house] += count(inner(parsed(data), "house", "click")) or 0
+    expected = {}
+    for house, price, area in table(folder, "listings", "house_id, total_price, area"):
+        unit = quotient(price, area)
+        expected[f"house:{house}:feat"] = ({} if unit is None else {"unit_price": unit}) | {"clicks": clicks[house]}
+    found = {r.key: json.loads(r.value) for r in events.listing_features_kv(spark, folder).collect()}
+    assert {k: v.keys() for k, v in found.items()} == {k: v.keys() for k, v in expected.items()}
+    assert rows_of((k, *v.values()) for k, v in found.items()) == rows_of((k, *v.values()) for k, v in expected.items())
+
+
+def test_feature_list_holds_all_values(spark, folder):
+    expected = [("unit_price", house, quotient(price, area)) for house, price, area in table(folder, "listings", "house_id, total_price, area")]
+    for (line,) in table(folder, "listing_lines", "line"):
+        cells = re.split(r"[ \t\n\x0b\f\r]", line) + [""] * 5
+        x, a, b = map(text_number, cells[2:5])
+        known = x is not None and a is not None and b is not None
+        expected.append(("line_score", cells[0] or None, 1 / (1 + math.exp(-(a * x + b))) if known else None))
+    assert rows_of(listings.listing_feature_list(spark, folder).collect()) == rows_of(expected)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featloom.functions.cells import cell_number, cell_text, split_cells
-from featloom.functions.formula import formula, sigmoid, variables
+from featloom.functions.formula import linear_score, ratio, sigmoid
 from featloom.functions.json import count_at, is_json_object, json_fields, leaf, to_count, to_whole
 
 
@@ -56,26 +56,14 @@ def test_json_leaves_and_malformed_payloads(spark):
 def test_recorded_golden_scores(spark):
     # sigmoid(a*x+b) for (x, a, b) = (1, 2, 3) and (4, 5, 6).
     df = spark.createDataFrame([(1.0, 2.0, 3.0), (4.0, 5.0, 6.0)], "x double, a double, b double")
-    got = [r[0] for r in df.select(formula("(sigmoid (+ (* a x) b))")).collect()]
+    got = [r[0] for r in df.select(linear_score("a", "x", "b")).collect()]
     assert got == [0.9933071490757153, 0.999999999994891]
 
 
-def test_formula_nulls_division_and_bindings(spark):
+def test_ratios_of_nulls_and_zero(spark):
     df = spark.createDataFrame([(1.0, 0.0), (None, 2.0), (6.0, 3.0)], "p double, q double")
-    got = [r[0] for r in df.select(formula("(/ (+ n 0) d)", {"n": "p", "d": F.col("q")})).collect()]
-    assert got == [None, None, 2.0]
-    neg = df.select(formula("(- p)"), formula("(- p q 1)")).collect()
-    assert tuple(neg[2]) == (-6.0, 2.0)
-
-
-def test_formula_errors_are_clear():
-    with pytest.raises(ValueError):
-        formula("(sigmoid a b)")
-    with pytest.raises(ValueError):
-        formula("(+ a b")
-    with pytest.raises(ValueError):
-        formula("(max a b)")
-    assert variables("(sigmoid (+ (* a x) b))") == ["a", "x", "b"]
+    assert [r[0] for r in df.select(ratio("p", F.col("q"))).collect()] == [None, None, 2.0]
+    assert [r[0] for r in df.select(linear_score("p", "q", F.lit(None))).collect()] == [None, None, None]
 
 
 def test_sigmoid_is_the_logistic_function(spark):
