@@ -12,6 +12,7 @@ from featloom.operators.select import composite_key
 from featloom.plans.parse import USER_PATHS, clean_edu, user_fields
 from featloom.session import fresh_dir, read_table
 from featloom.sinks.tables import replace_partition
+from featloom.sinks.tap import tap
 
 FEATURE_COLUMNS = ["uid", "house_id", "click_cnt", "expose_cnt", "age_set", "edu_set", "price",
                    "price_weight", "uid_index", "uid_size", "ctr", "pt"]
@@ -85,9 +86,11 @@ def user_house_features(spark: SparkSession, data_dir: str, day: str) -> DataFra
     totals = priced.where(F.col("uid").isNotNull() & F.col("price").isNotNull()).groupBy("uid").agg(
         F.sum("price").alias("_total"))
     indexed, size = index_vocabulary(log, "uid", "uid_index")
-    # Three joins on the same key: the log side is shuffled by uid once and
-    # the sets, totals and vocabulary meet it partition by partition.
-    rows = priced.join(sets, "uid", "left").join(totals, "uid", "left").join(indexed, "uid", "left")
+    # All that is known of a user comes together first, one row each, and is written.  The log
+    # meets it in a single join of two shuffled tables, the kind that adaptive execution can
+    # split where a user has many rows; or in none, if the written table is small.
+    users = tap(indexed.join(sets, "uid", "left").join(totals, "uid", "left"), fresh_dir(spark, "users"))
+    rows = priced.join(users, "uid", "left")
     rows = rows.withColumn(
         "price_weight", F.when(F.col("uid").isNotNull(), ratio(F.col("price"), F.col("_total"))))
     rows = rows.withColumn("uid_size", F.lit(size).cast("int"))

@@ -7,13 +7,14 @@ import json
 import math
 import re
 import statistics
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from featloom.operators import asof, pairs
-from featloom.plans import cleaned, click_score, events, listings, moments, monitoring, recommendations
+from featloom.plans import cleaned, click_score, events, listings, moments, monitoring, recommendations, users
 from tests.conftest import data_dirs, duck, rows_of
 
 DAY = dt.timedelta(days=1)
@@ -292,3 +293,27 @@ def test_feature_list_holds_all_values(spark, folder):
         known = x is not None and a is not None and b is not None
         expected.append(("line_score", cells[0] or None, 1 / (1 + math.exp(-(a * x + b))) if known else None))
     assert rows_of(listings.listing_feature_list(spark, folder).collect()) == rows_of(expected)
+
+
+def test_a_user_with_many_rows_is_split_over_tasks(spark, scratch):
+    """Made-up log in which one account has a third of all rows."""
+    folder = f"{scratch}/hot-{uuid.uuid4().hex}"
+    spark.sql("""SELECT if(id % 3 = 0, 'hot', concat('u', id)) AS uid, 'c' AS city_code, concat('h', id % 50) AS house_id, id % 5 AS click_cnt,
+        id % 7 AS expose_cnt, '20240315' AS pt FROM range(60000)""").write.parquet(f"{folder}/user_house_daily.parquet")
+    spark.sql("""SELECT concat('{"user":{"uid":"u', id, '","city_code":"c","age":', id % 60, '}}') AS search_log, '20240315' AS pt
+        FROM range(60000)""").write.parquet(f"{folder}/user_snapshots.parquet")
+    spark.sql("SELECT concat('h', id) AS house_id, 10.0D AS total_price FROM range(50)").write.parquet(f"{folder}/listings.parquet")
+    conf = {"autoBroadcastJoinThreshold": "-1", "adaptive.advisoryPartitionSizeInBytes": "64k", "adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+            "adaptive.skewJoin.skewedPartitionFactor": "1.5", "adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(f"spark.sql.{k}") for k in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(f"spark.sql.{key}", value)
+        features = users.user_house_features(spark, folder, "20240315")
+        hot = [r for r in features.collect() if r.uid == "hot_c"]
+        assert len(hot) == 20000 and sum(r.price_weight for r in hot) == pytest.approx(1)
+        joins = [line for line in features._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "uid" in line]
+        assert "skew=true" in joins[0]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(f"spark.sql.{key}", value)
