@@ -8,7 +8,7 @@ so that Catalyst plans, prunes and pushes down the whole job.
 Subpackages:
 
 * ``functions`` - column expressions: cell splitting, strict number parsing,
-  JSON path extraction, prefix formulas.
+  JSON path extraction, rates and scores.
 * ``sources``   - readers for text, delimited text, JSON lines, catalog
   tables, day partitions, JDBC and key/value snapshots.
 * ``operators`` - projections, filters, fills, joins, aggregations, windows
