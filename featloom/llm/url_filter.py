@@ -8,7 +8,6 @@ naive Bayes classifier scores the words found.
 from __future__ import annotations
 
 import math
-import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
