@@ -15,6 +15,8 @@ from featloom.session import read_table
 
 # Penalty on the squared weights, halved in the objective.
 PENALTY = 0.01
+# Variables of a listing's score.
+COLUMNS = ["x1", "x2", "x3"]
 
 
 def standardised(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,23 +69,26 @@ def fit(rows: DataFrame, columns: Sequence[str], clicks: str, exposures: str, pe
     return ClickModel(columns, model.coefficients.toArray().tolist(), float(model.intercept))
 
 
-def listing_scores(listings: DataFrame, daily: DataFrame) -> DataFrame:
-    """house_id and score, the fitted chance that a shown house is clicked.
-
-    The variables are the logarithms of price and area and the number of rooms,
-    standardised over all listings.  Scores are null when no listing was ever
-    clicked or shown.
-    """
+def listing_variables(listings: DataFrame) -> DataFrame:
+    """house_id with the variables COLUMNS: the logarithms of price and area and
+    the number of rooms, standardised over all listings."""
     def logarithm(column: str) -> Column:
         value = F.col(column).cast("double")
         return F.when((value > 0) & (value < float("inf")), F.log(value))
 
-    columns = ["x1", "x2", "x3"]
-    variables = standardised(listings.select("house_id", logarithm("total_price").alias("x1"), logarithm("area").alias("x2"),
-                                             F.col("rooms").cast("double").alias("x3")), columns)
+    return standardised(listings.select("house_id", logarithm("total_price").alias("x1"), logarithm("area").alias("x2"),
+                                        F.col("rooms").cast("double").alias("x3")), COLUMNS)
+
+
+def listing_scores(listings: DataFrame, daily: DataFrame) -> DataFrame:
+    """house_id and score, the fitted chance that a shown house is clicked.
+
+    Scores are null when no listing was ever clicked or shown.
+    """
+    variables = listing_variables(listings)
     counts = [F.sum(F.greatest(F.col(c), F.lit(0))).alias(c) for c in ("click_cnt", "expose_cnt")]
     totals = daily.where(F.col("house_id").isNotNull()).groupBy("house_id").agg(*counts)
-    model = fit(variables.join(totals, "house_id"), columns, "click_cnt", "expose_cnt")
+    model = fit(variables.join(totals, "house_id"), COLUMNS, "click_cnt", "expose_cnt")
     return variables.select("house_id", (model.score() if model else F.lit(None).cast("double")).alias("score"))
 
 

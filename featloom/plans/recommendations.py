@@ -64,3 +64,25 @@ def outcomes(log: DataFrame) -> DataFrame:
 def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users clicked of the houses recommended to them."""
     return outcomes(read_table(spark, data_dir, "house_events"))
+
+
+def recommended(log: DataFrame, listings: DataFrame, most: int = 10) -> DataFrame:
+    """For every user up to ``most`` houses on sale that they have not clicked:
+    uid, rank (from 1), house_id and score.
+
+    Candidates are the houses of :func:`related` to those that the user clicked.
+    The score adds up how many sessions they share with them; ties go to the
+    smaller id.
+    """
+    clicks = log.where(F.col("log_type") == "click").select("uid", "house_id").where("uid is not null and house_id is not null").distinct()
+    on_sale = listings.where(F.lower(F.trim("status")) == "on_sale").select(F.col("house_id").alias("related_id"))
+    offers = related(log, most).join(on_sale, "related_id", "left_semi")
+    scores = clicks.join(offers, "house_id").groupBy("uid", F.col("related_id").alias("house_id")).agg(F.sum("sessions").alias("score"))
+    order = Window.partitionBy("uid").orderBy(F.desc("score"), "house_id")
+    new = scores.join(clicks, ["uid", "house_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+    return new.where(F.col("rank") <= most).select("uid", "rank", "house_id", "score")
+
+
+def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten houses for each user, from those clicked together with theirs."""
+    return recommended(read_table(spark, data_dir, "house_events"), read_table(spark, data_dir, "listings"))

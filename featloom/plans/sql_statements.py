@@ -504,3 +504,31 @@ SELECT pu.uid, coalesce(c.clicks, 0)::BIGINT AS clicks, coalesce(c.exposures, 0)
        coalesce(r.clicked, 0)::BIGINT AS recent_clicked
 FROM pu LEFT JOIN top ON pu.uid = top.uid LEFT JOIN c ON pu.uid = c.uid LEFT JOIN r ON pu.uid = r.uid
 """
+
+# Different users per house over seven days, for every day from the first to the last visit.
+WEEKLY_VISITORS = """
+WITH visits AS (SELECT DISTINCT house_id, uid, CAST(create_time AS DATE) AS visited FROM house_events
+                WHERE log_type = 'click' AND uid IS NOT NULL AND house_id IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(visited), max(visited), INTERVAL 1 DAY)) AS DATE) AS day FROM visits)
+SELECT house_id, day, count(DISTINCT uid) AS visitors
+FROM days JOIN visits ON visited BETWEEN day - 6 AND day GROUP BY house_id, day"""
+
+# Every listing beside the median unit price of the others of its city and size.
+COMPARABLE_PRICES = """
+WITH priced AS (SELECT house_id, city_code, total_price / nullif(area, 0) AS price,
+                       CASE WHEN area > 0 AND isfinite(area) THEN floor(area) END AS size FROM listings),
+homes AS (SELECT house_id, city_code, size, CASE WHEN price > 0 AND isfinite(price) THEN price END AS unit_price FROM priced)
+SELECT h.house_id, h.unit_price, count(o.house_id) AS comparables, median(o.unit_price) AS typical_price,
+       h.unit_price / median(o.unit_price) AS ratio
+FROM homes h LEFT JOIN homes o ON o.city_code = h.city_code AND abs(o.size - h.size) <= 10
+                              AND o.house_id <> h.house_id AND o.unit_price IS NOT NULL
+GROUP BY h.house_id, h.unit_price"""
+
+# Clicks per user and house, halved for every week up to the last one.
+USER_HOUSE_INTEREST = """
+WITH clicks AS (SELECT uid, house_id, click_cnt, try_strptime(pt, '%Y%m%d') AS day FROM user_house_daily
+                WHERE uid IS NOT NULL AND click_cnt > 0 AND day IS NOT NULL),
+dated AS (SELECT *, max(day) OVER (PARTITION BY uid, house_id) AS last FROM clicks)
+SELECT uid, house_id, CAST(sum(click_cnt) AS BIGINT) AS clicks, sum(click_cnt * pow(0.5, date_diff('day', day, last) / 7)) AS interest,
+       strftime(max(last), '%Y%m%d') AS last_day
+FROM dated GROUP BY uid, house_id"""

@@ -66,11 +66,21 @@ def instant(text: Column) -> Column:
     UTC timestamp, the way the tables store times; null when absent or
     anything else.  It is counted from 1970 in UTC, so the session time zone
     and its clock changes do not matter."""
-    micros = F.unix_micros(F.when(text.rlike(DATE_TIME), text.try_cast("timestamp")))
+    return time_of(F.unix_micros(F.when(text.rlike(DATE_TIME), text.try_cast("timestamp"))))
+
+
+def time_of(micros: Column) -> Column:
+    """The time-zone-free UTC timestamp ``micros`` microseconds after 1970 began."""
     seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
+def since_epoch(time: Column | str) -> Column:
+    """Microseconds from the start of 1970 to a time-zone-free UTC timestamp, as bigint."""
+    passed = (F.col(time) if isinstance(time, str) else time) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (passed.cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def parse_messages(feed: DataFrame, field: str, value_name: str | None = None) -> DataFrame:
     """Feed rows with house_id, the JSON-number value of ``house.<field>``,
     ts and ``counts`` (the JSON parsed, house_id non-empty, ts readable)."""

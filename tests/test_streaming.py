@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featloom.plans import streams
-from featloom.streaming import history, jobs
+from featloom.streaming import history, jobs, lifetimes
 from featloom.streaming.feeds import read_feed
 from featloom.streaming.store import read_latest, write_batch
 from tests.conftest import data_dirs, duck, rows_of
@@ -266,3 +266,26 @@ def test_price_history_takes_late_messages_and_restarts(spark, work):
     assert found == {
         f"h1_{day(1)}": ("h1", 300.0, at(1), at(3)), f"h1_{day(3)}": ("h1", 350.5, at(3), at(5)), f"h1_{day(5)}": ("h1", 310.0, at(5), None),
         "h1_2024-03-05T01:00:00.000+01:00": ("h1", 400.0, at(5), None), f"h2_{day(2)}": ("h2", 0.0, at(2), None)}
+
+
+def test_features_of_silent_houses_leave_the_state(spark, work):
+    """Made-up messages; prices are read a run ahead of areas, and every run starts anew from the checkpoint."""
+    start = dt.datetime(2024, 3, 1)
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    msg = lambda offset, house, field, value, minute, ts=None: _msg(offset, house, field, value, f"{at(minute if ts is None else ts).isoformat()}Z", at(minute))
+    price = [
+        [msg(1, "a", "price", 300, 0), msg(2, "a", "price", 200, 59, ts=-5), msg(3, "b", "price", 50, 10), msg(4, "b", "price", 60, 70), msg(5, "", "price", 1, 71)],
+        [msg(4, "b", "price", 60, 70), msg(6, "c", "price", "9", 300), msg(7, "a", "price", 100, 310)],
+        [msg(8, "d", "price", 10, 900)],
+    ]
+    area = [[], [msg(1, "a", "area", 30, 118), msg(2, "b", "area", 0, 129)], [msg(3, "a", "area", 20, 320), msg(4, "d", "area", 5, 905)]]
+    left = []
+    for i, (prices, areas) in enumerate(zip(price, area)):
+        _write(spark, f"{work}/p", i, prices)
+        _write(spark, f"{work}/a", i, areas)
+        lifetimes.keep_lifetimes(_feed(spark, f"{work}/p"), _feed(spark, f"{work}/a"), f"{work}/store", f"{work}/cp")
+        left.append(sorted(r.key.house_id for r in spark.read.format("statestore").load(f"{work}/cp").collect()))
+    assert left == [["a", "b"], ["a", "b", "c"], ["d"]]
+    assert rows_of(lifetimes.read_lifetimes(spark, f"{work}/store").collect()) == rows_of([
+        ("a", at(0), at(178), 300.0, 30.0, 10.0), ("a", at(310), at(380), 100.0, 20.0, 5.0), ("b", at(10), at(70), 50.0, None, None),
+        ("b", at(70), at(189), 60.0, 0.0, None), ("c", at(300), at(360), None, None, None), ("d", at(900), at(965), 10.0, 5.0, 2.0)])
