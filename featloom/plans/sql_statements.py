@@ -515,9 +515,9 @@ FROM days JOIN visits ON visited BETWEEN day - 6 AND day GROUP BY house_id, day"
 
 # Every listing beside the median unit price of the others of its city and size.
 COMPARABLE_PRICES = """
-WITH priced AS (SELECT house_id, city_code, total_price / nullif(area, 0) AS price,
-                       CASE WHEN area > 0 AND isfinite(area) THEN floor(area) END AS size FROM listings),
-homes AS (SELECT house_id, city_code, size, CASE WHEN price > 0 AND isfinite(price) THEN price END AS unit_price FROM priced)
+WITH known AS (SELECT house_id, city_code, CASE WHEN total_price > 0 AND isfinite(total_price) THEN total_price END AS price,
+                      CASE WHEN area > 0 AND isfinite(area) THEN area END AS area FROM listings),
+homes AS (SELECT house_id, city_code, floor(area) AS size, price / area AS unit_price FROM known)
 SELECT h.house_id, h.unit_price, count(o.house_id) AS comparables, median(o.unit_price) AS typical_price,
        h.unit_price / median(o.unit_price) AS ratio
 FROM homes h LEFT JOIN homes o ON o.city_code = h.city_code AND abs(o.size - h.size) <= 10

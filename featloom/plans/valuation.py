@@ -27,7 +27,7 @@ def comparables(listings: DataFrame, within: int = 10) -> DataFrame:
     """
     place = ["city_code", "size"]
     homes = listings.select("house_id", "city_code", F.floor(positive("area")).cast("double").alias("size"),
-                            positive_ratio("total_price", "area").alias("unit_price"))
+                            ratio(positive("total_price"), positive("area")).alias("unit_price"))
     prices = homes.where("city_code is not null and size is not null and unit_price is not null").groupBy(*place, "unit_price").agg(F.count(F.lit(1)).alias("_k"))
     sizes = F.transform(F.sequence(F.lit(-within), F.lit(within)), lambda apart: F.col("size") + apart)
     near = prices.select("city_code", F.explode(sizes).alias("size"), "unit_price", "_k")
@@ -50,12 +50,6 @@ def comparables(listings: DataFrame, within: int = 10) -> DataFrame:
         "ratio", ratio("unit_price", "typical_price"))
 
 
-def positive_ratio(numerator: str, denominator: str) -> Column:
-    """The ratio of two columns where it is a finite number above 0, else null."""
-    value = ratio(F.col(numerator), F.col(denominator))
-    return F.when((value > 0) & (value < float("inf")), value)
-
-
 def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing beside the median unit price of comparable homes."""
     return comparables(read_table(spark, data_dir, "listings"))
