@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import time
 import uuid
 
 import pytest
@@ -289,3 +290,21 @@ def test_features_of_silent_houses_leave_the_state(spark, work):
     assert rows_of(lifetimes.read_lifetimes(spark, f"{work}/store").collect()) == rows_of([
         ("a", at(0), at(178), 300.0, 30.0, 10.0), ("a", at(310), at(380), 100.0, 20.0, 5.0), ("b", at(10), at(70), 50.0, None, None),
         ("b", at(70), at(189), 60.0, 0.0, None), ("c", at(300), at(360), None, None, None), ("d", at(900), at(965), 10.0, 5.0, 2.0)])
+
+
+def test_a_hundred_times_the_houses_take_little_longer(spark, work):
+    """Made-up messages of houses heard of once; one more house is heard of on both sides of a six-hour mark."""
+    start, taken = dt.datetime(2024, 3, 1), []
+    at = lambda minute: start + dt.timedelta(minutes=minute)
+    msg = lambda offset, house, field, value, minute: _msg(offset, house, field, value, f"{at(minute).isoformat()}Z", at(minute))
+    for houses in (200, 20000):
+        folder = f"{work}/{houses}"
+        _write(spark, f"{folder}/p", 0, [msg(i, f"h{i}", "price", i, i % 60) for i in range(houses)] + [msg(houses, "x", "price", 90, 340), msg(houses + 1, "z", "price", 1, 900)])
+        _write(spark, f"{folder}/a", 0, [msg(0, "x", "area", 30, 380), msg(1, "z", "area", 1, 900)])
+        began = time.monotonic()
+        lifetimes.keep_lifetimes(_feed(spark, f"{folder}/p"), _feed(spark, f"{folder}/a"), f"{folder}/store", f"{folder}/cp")
+        taken.append(time.monotonic() - began)
+        assert rows_of(lifetimes.read_lifetimes(spark, f"{folder}/store").collect()) == rows_of(
+            [(f"h{i}", at(i % 60), at(i % 60 + 60), float(i), None, None) for i in range(houses)]
+            + [("x", at(340), at(440), 90.0, 30.0, 3.0), ("z", at(900), at(960), 1.0, 1.0, 1.0)])
+    assert taken[1] < 2 * taken[0]
