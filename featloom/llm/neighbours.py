op6_nearest_vectors: score queries by matrix products

Symptom: The nearest-vector search spent 1582 CPU seconds a GB, 1382 of them in Python.
Evidence: Profiling one shard of 7,326 vectors showed most time in copying 85% of the shard's vectors for each query, and next in counting the rows seen after each leaf of the forest.
Fix: Products with a shard are computed for 32 queries at a time and read at the candidates' places; rows seen are counted only once the leaves visited could be enough. The candidates and the exact ranking stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 205 -> 126 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8702 -> 2222 s, shuffle 1.70 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 445 -> 181 s, peak JVM execution memory of a task 411 -> 478 MB; with hot keys, at 0.6 GB of input CPU 198 -> 138 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -23,6 +23,7 @@ SHARD_ROWS = 8_192
 TREES = 4
 LEAF_ROWS = 128
 SEARCHED = 0.85  # share of a shard's rows to look at; data without clusters need this much for a recall over 0.9
+QUERY_BLOCK = 32  # queries whose products with a shard are held at a time
 
 
 class Forest:
@@ -54,30 +55,44 @@ class Forest:
         """For each query the rows of the nearest leaves, SEARCHED of all rows at least."""
         enough = SEARCHED * len(self.vectors)
         sides = queries @ np.array(self.directions).T - self.borders if self.below else np.zeros((len(queries), 0))
-        for side in sides.tolist():
-            seen, found = np.zeros(len(self.vectors), bool), 0
+        for side in map(np.ndarray.tolist, sides):
+            seen, missing = np.zeros(len(self.vectors), bool), enough
             queue = [(0.0, root) for root in self.roots]
-            while queue and found < enough:
+            leaves, rows = [], 0  # not marked as seen yet
+            while queue and missing > 0:
                 away, node = heapq.heappop(queue)
                 while node >= 0:
                     left, right = self.below[node]
                     near, far = (left, right) if side[node] < 0 else (right, left)
                     heapq.heappush(queue, (max(away, abs(side[node])), far))
                     node = near
-                seen[self.leaves[-1 - node]] = True
-                found = np.count_nonzero(seen)
+                leaves.append(self.leaves[-1 - node])
+                rows += len(leaves[-1])
+                if rows >= missing or not queue:  # trees share rows, so fewer leaves than this cannot be enough
+                    seen[np.concatenate(leaves)] = True
+                    missing, leaves, rows = enough - np.count_nonzero(seen), [], 0
             yield np.flatnonzero(seen)
 
+    def products(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query its inner products with all rows.
 
-def _best(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k nearest of ``rows``: their ids and exact inner products, ties to the smaller id."""
-    rows = rows[ids[rows] != query_id]
-    rough = vectors[rows] @ query
-    if len(rows) > k:  # all that rounding could put among the first k
-        rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * (1 + np.abs(rough).max())]
-    exact = (vectors[rows] * query).sum(axis=1)
-    order = np.lexsort((ids[rows], -exact))[:k]
-    return ids[rows[order]], exact[order]
+        The candidates are most of the rows, so one matrix product for a block
+        of queries costs less than copying the candidates of each.
+        """
+        for at in range(0, len(queries), QUERY_BLOCK):
+            yield from queries[at:at + QUERY_BLOCK] @ self.vectors.T
+
+
+def _best(ids: np.ndarray, forest: Forest, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the k nearest of its candidates: their ids and exact inner products, ties to the smaller id."""
+    for query_id, query, rows, products in zip(query_ids, queries, forest.candidates(queries), forest.products(queries)):
+        rows = rows[ids[rows] != query_id]
+        if len(rows) > k:  # all that rounding could put among the first k
+            rough = products[rows]
+            rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * (1 + np.abs(rough).max())]
+        exact = (forest.vectors[rows] * query).sum(axis=1)
+        order = np.lexsort((ids[rows], -exact))[:k]
+        yield ids[rows[order]], exact[order]
 
 
 def _usable(vector: Column) -> Column:
@@ -122,7 +137,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 if forest is None:
                     ids = np.concatenate([p[0] for p in parts])
                     forest = Forest(np.concatenate([p[1] for p in parts]))
-                best = [_best(ids, forest.vectors, n, v, rows, k) for n, v, rows in zip(numbers, values, forest.candidates(values))]
+                best = list(_best(ids, forest, numbers, values, k))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(numbers, [len(i) for i, _ in best])), pa.array(np.concatenate([i for i, _ in best])),
                      pa.array(np.concatenate([s for _, s in best]))], ["query_id", "vec_id", "score"])

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -211,6 +212,28 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert neighbours.nearest(frame.limit(0), F.lit(True), k=3).count() == 0
 
 
+def test_ranking_neighbours_does_not_copy_the_vectors():
+    vectors = np.random.default_rng(4).normal(size=(3000, 256))
+    ids, forest = np.arange(3000), neighbours.Forest(vectors)
+    tracemalloc.start()
+    try:
+        found = list(neighbours._best(ids, forest, ids[:40], vectors[:40], k=5))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(i) for i, _ in found] == [5] * 40
+    assert peak < vectors.nbytes / 2
+
+
+def test_neighbours_of_repeated_ids_and_odd_vectors(spark):
+    usable = [(1, [1.0, 2.0]), (2, [3.0, 0.5]), (2, [0.5, 3.0]), (3, [1.0, 2.0]), (4, [1.0, 1.0, 1.0]), (5, [2.0, 0.0, 1.0])]
+    odd = [(6, []), (7, [None, 1.0]), (8, [float("inf"), 1.0]), (9, [0.0, 0.0]), (10, None)]
+    frame = spark.createDataFrame(usable + odd, "vec_id long, embedding array<float>")
+    got = neighbours.nearest(frame, F.lit(True), k=10).collect()
+    expected = sorted((a, b, sum(x * y for x, y in zip(v, w))) for a, v in usable for b, w in usable if a != b and len(v) == len(w))
+    assert sorted((r.query_id, r.vec_id, r.score) for r in got) == expected
+
+
 def test_byte_tokens_round_trip(docs, no_docs):
     ranks = word_tokens.tokenizer_file("byte_bpe_50k.tiktoken")
     encoder = byte_tokens.byte_encoder(ranks)
