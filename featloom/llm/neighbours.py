op6_nearest_vectors: exchange single precision vectors unwidened

Symptom: The search wrote and read 29 MB of shuffle for 51,282 vectors of single precision.
Evidence: The plan cast every vector to double precision before the exchange, which doubled its size there and in the sort.
Fix: Single precision vectors pass the exchange as they are and are widened, without loss, once a shard is searched.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 205 -> 126 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8702 -> 2222 s, shuffle 1.70 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 445 -> 181 s, peak JVM execution memory of a task 411 -> 478 MB; with hot keys, at 0.6 GB of input CPU 198 -> 138 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -109,8 +109,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     vec_id.  Null, zero and non-finite vectors take no part.  Vectors are
     compared with those of the same length only.
     """
+    kind = dict(vectors.dtypes)["embedding"]
+    moved = kind if kind == "array<float>" else "array<double>"  # single precision is widened after the exchange
     usable = vectors.where(_usable(F.col("embedding"))).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("width"), is_query.alias("query"))
+        "vec_id", F.col("embedding").cast(moved).alias("embedding"), F.size("embedding").alias("width"), is_query.alias("query"))
     shards = max(1, math.ceil(vectors.count() / SHARD_ROWS))
     stored = usable.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), "width", F.lit(False).alias("query"), "vec_id", "embedding")
     asked = usable.where("query").select(
@@ -136,8 +138,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                     continue
                 if forest is None:
                     ids = np.concatenate([p[0] for p in parts])
-                    forest = Forest(np.concatenate([p[1] for p in parts]))
-                best = list(_best(ids, forest, numbers, values, k))
+                    forest = Forest(np.concatenate([p[1] for p in parts], dtype=np.float64))
+                best = list(_best(ids, forest, numbers, values.astype(np.float64), k))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(numbers, [len(i) for i, _ in best])), pa.array(np.concatenate([i for i, _ in best])),
                      pa.array(np.concatenate([s for _, s in best]))], ["query_id", "vec_id", "score"])

@@ -225,6 +225,16 @@ def test_ranking_neighbours_does_not_copy_the_vectors():
     assert peak < vectors.nbytes / 2
 
 
+def test_single_precision_vectors_are_moved_as_they_are(spark, capsys):
+    rows = [(1, [0.1, 2.0]), (2, [3.0, 0.7])]
+    single, double = (spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>") for kind in ("float", "double"))
+    neighbours.nearest(single, F.lit(True), k=1).explain(True)
+    assert "as array<double>" not in capsys.readouterr().out
+    x, y = np.float32([[0.1, 2.0], [3.0, 0.7]]).astype(float)
+    assert [r.score for r in neighbours.nearest(single, F.col("vec_id") == 1, k=1).collect()] == [(x * y).sum()]
+    assert [r.score for r in neighbours.nearest(double, F.col("vec_id") == 1, k=1).collect()] == [0.1 * 3.0 + 2.0 * 0.7]
+
+
 def test_neighbours_of_repeated_ids_and_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0, 0.5]), (2, [0.5, 3.0]), (3, [1.0, 2.0]), (4, [1.0, 1.0, 1.0]), (5, [2.0, 0.0, 1.0])]
     odd = [(6, []), (7, [None, 1.0]), (8, [float("inf"), 1.0]), (9, [0.0, 0.0]), (10, None)]
