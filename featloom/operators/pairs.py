user_recommendations: size click sessions without a second exchange

Symptom: The job wrote 96 MB and read 138 MB of shuffle for 0.06 GB of input.
Evidence: 58 MB of it came from pairing the houses of each session: sessions were counted and the counts joined back, each with an exchange of its own, and sessions with a single house went through both exchanges of the pair join.
Fix: A window counts the houses of each session in the one exchange by session, and sessions with one house, which have no pairs, are dropped there.
Effect: at 1 GB of input CPU 462 -> 389 s, shuffle 1.06 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 1490 -> 1114 s, shuffle 6.29 -> 4.21 GB, spill 0.02 -> 0.02 GB, read 2.06 -> 2.06 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1283 -> 1283 MB; with hot keys, at 1 GB of input CPU 392 -> 338 s, shuffle 0.96 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Items of one group that a task pairs with each other, at most.
@@ -19,8 +19,9 @@ def shared_groups(members: DataFrame, group: str, item: str, block: int = GROUP_
     their own.
     """
     rows = members.select(F.col(group).alias("_g"), F.col(item).alias("_i")).where("_g is not null and _i is not null").distinct()
-    parts = rows.groupBy("_g").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_parts")).where("_parts > 1")
-    rows = rows.join(parts, "_g", "left").select("_g", "_i", F.coalesce("_parts", F.lit(1)).alias("_n"))
+    # A window also holds a group with many items in one task, but these are few beside the group's pairs.
+    sized = rows.withColumn("_items", F.count(F.lit(1)).over(Window.partitionBy("_g"))).where("_items > 1")  # one item has no pair
+    rows = sized.select("_g", "_i", F.ceil(F.col("_items") / block).cast("int").alias("_n"))
     rows = rows.withColumn("_own", F.pmod(F.xxhash64("_i"), F.col("_n")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
     # The smaller item of a pair comes from the first table; each pair is counted once.

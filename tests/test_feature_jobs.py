@@ -128,6 +128,15 @@ def test_parts_of_a_large_group_meet_each_other(spark):
         (a, b, 2 if {a, b} <= both else 1) for a in range(40) for b in range(40) if a != b]
 
 
+def test_groups_are_exchanged_once_to_be_sized(spark, capsys):
+    members = [("one item", 1), ("one item", 1), ("two", 1), ("two", 2), ("two", 2), (None, 1), (None, 2), ("no second", 3), ("no second", None), ("", 1), ("", 3)]
+    found = pairs.shared_groups(spark.createDataFrame(members, "g string, i int"), "g", "i")
+    found.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"(?:SortMerge|Hash)Join ", plan)) == 1  # of the items with each other
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 1), (1, 3, 1), (2, 1, 1), (3, 1, 1)]
+
+
 def test_outcomes_of_recommendations_within_a_day(spark, folder):
     events = set(table(folder, "house_events", "event_id, uid, house_id, log_type, create_time, data"))
     clicks = defaultdict(list)
