@@ -70,7 +70,9 @@ class UrlModel:
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each word of 2 to LONGEST letters a to z occurs in the column ``text``."""
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where(F.col("word").rlike(f"^[a-z]{{2,{LONGEST}}}$"))
+    words = texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
+    size = F.octet_length("word")  # lower-case letters of one byte each are a to z
+    words = words.where(size.between(2, LONGEST) & (size == F.char_length("word")))
     return saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "words")
 
 

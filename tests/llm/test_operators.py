@@ -142,6 +142,16 @@ def test_url_rules_and_classifier(spark, no_docs):
     assert url_filter.train().split("cheappillsonline", {}) == ["cheap", "pills", "online"]
 
 
+def test_words_of_texts_are_counted_without_a_pattern_for_each(spark, monkeypatch, capsys):
+    monkeypatch.setattr(url_filter, "saved", lambda df, name: df)
+    texts = ["The cat, the CAT's caf\u00e9", "a1bc_de--fg\n\u0130stanbul \u212aelvin na\u00efve \ufb01n \u03b1\u03b2 \u4e2dab \U0001f600ok", "x" * 30 + " " + "y" * 31, "", " 12 ", None, "the"]
+    counts = url_filter.word_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r.word: r.n for r in counts.collect()} == {
+        "the": 3, "cat": 2, "bc": 1, "de": 1, "fg": 1, "stanbul": 1, "kelvin": 1, "ok": 1, "x" * 30: 1}
+    counts.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+
+
 def test_names_are_split_at_the_words_of_texts(spark, no_docs):
     text = "The winter window of freedom, an olive tree and a green river. Win free live bets! " * 20
     names = ["greenolivetree", "winter", "window", "freedom", "olive", "winfreebets"]
